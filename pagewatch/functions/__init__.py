@@ -17,6 +17,7 @@ from pagewatch.functions.columns import (
     floor_to,
     format_epoch_millis,
     format_utc_seconds,
+    hour_index,
     hour_labels,
     hour_of_day,
     hourly_labels,
@@ -53,6 +54,7 @@ __all__ = [
     "floor_to",
     "format_epoch_millis",
     "format_utc_seconds",
+    "hour_index",
     "hour_labels",
     "hour_of_day",
     "hourly_labels",
