@@ -14,12 +14,19 @@ from pagewatch.operators.events import decode_events, payload_text
 SSE_DATA_PREFIX = "data:"
 
 
-def sse_payloads(lines: DataFrame) -> DataFrame:
+def sse_payloads(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Payload text of every `data:` line: the rest of the line after the
     prefix and at most one space. Inner whitespace is kept exactly, and cut-off
-    JSON is passed on to fail at decoding."""
+    JSON is passed on to fail at decoding. `keep` names line columns passed
+    through (such as the capture id)."""
     return lines.where(F.col("line").startswith(SSE_DATA_PREFIX)).select(
-        "line_no", F.regexp_replace(F.col("line"), r"^data: ?", "").alias("value"))
+        "line_no", *(keep or []), F.regexp_replace(F.col("line"), r"^data: ?", "").alias("value"))
+
+
+def payload_records(payloads: DataFrame) -> DataFrame:
+    """Payloads as keyless log records: key null, value the UTF-8 bytes."""
+    return payloads.select(*[c for c in payloads.columns if c != "value"], F.lit(None).cast("binary").alias("key"),
+                           F.encode(F.col("value"), "UTF-8").alias("value"))
 
 
 def payloads_as_log(payloads: DataFrame, partition: Column | None = None) -> DataFrame:

@@ -34,9 +34,12 @@ def log_run_span(events: DataFrame) -> tuple[_dt.datetime, _dt.datetime]:
     """First and last full hour of the log's time span: the hours at which
     the hourly report job is taken to have run. Two scalars reach the
     driver."""
-    row = events.agg(F.min(ceil_to("log_ts", MICROS_PER_HOUR)).alias("a"),
-                     F.max(ceil_to("log_ts", MICROS_PER_HOUR)).alias("b")).first()
-    return row["a"], row["b"]
+    hours = F.unix_micros(ceil_to("log_ts", MICROS_PER_HOUR)) / F.lit(MICROS_PER_HOUR)
+    row = events.agg(F.min(hours).cast("long").alias("a"), F.max(hours).cast("long").alias("b")).first()
+    if row["a"] is None:
+        raise ValueError("the log holds no records")
+    utc = _dt.timezone.utc
+    return (_dt.datetime.fromtimestamp(row["a"] * 3600, tz=utc), _dt.datetime.fromtimestamp(row["b"] * 3600, tz=utc))
 
 
 def parse_api_args_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,11 +107,7 @@ def capture_feed_to_log_job(spark: SparkSession, data_dir: str, root: str | None
     """Captured feed text to keyless log records, appended to a log folder in
     line order per capture."""
     root = root or run_folder(spark, "feed-log")
-    lines = common.feed(spark, data_dir)
-    payloads = quality.sse_payloads(lines.select("line_no", "capture_id", "line")) \
-        .join(lines.select("line_no", "capture_id"), "line_no")
-    records = payloads.select("capture_id", "line_no", F.lit(None).cast("binary").alias("key"),
-                              F.encode("value", "UTF-8").alias("value"))
+    records = quality.payload_records(quality.sse_payloads(common.feed(spark, data_dir), keep=["capture_id"]))
     sinks.append_log(records.repartition("capture_id"), root, order=["capture_id", "line_no"])
     return spark.read.schema(records.schema).parquet(root).select("line_no", "key", "value")
 
