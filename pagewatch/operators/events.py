@@ -38,7 +38,7 @@ def unique_records(log: DataFrame) -> DataFrame:
 
 
 def decode_events(log: DataFrame, dedup: bool = True, keep_raw: bool = False,
-                  carry: list[str] | None = None) -> DataFrame:
+                  carry: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Parse every log value against the event schema and lift the used
     fields to flat columns.
 
@@ -46,19 +46,26 @@ def decode_events(log: DataFrame, dedup: bool = True, keep_raw: bool = False,
     wrong JSON type is null while the rest of the event is kept. With
     `keep_raw`, the raw text of values that are not events is kept beside the
     row in `raw_text`, for quarantine. `carry` names log columns passed
-    through unchanged.
+    through unchanged. `fields` keeps only those payload columns (besides
+    the log position and time), so removing archive copies shuffles no more
+    than the caller uses.
     """
     carry = carry or []
-    parsed = log.select(
+    checked = log.select(
         *[F.col(c).alias(f"_carry_{c}") for c in carry],
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("log_ts"),
         F.col("value"),
         is_event_value(F.col("value")).alias("is_event"),
-    ).select(
+    )
+    # The parse sits inside a one-element explode: filters on parsed fields
+    # cannot be pushed below a generator, so each value is parsed once even
+    # when a window filter is pushed towards the scan.
+    parsed = checked.select(
         "*",
-        F.when(F.col("is_event"), F.from_json(payload_text("value"), USED_EVENT_SCHEMA)).alias("e"),
+        F.explode(F.array(F.when(F.col("is_event"), F.from_json(payload_text("value"), USED_EVENT_SCHEMA))))
+        .alias("e"),
     )
     cols = [
         "log_partition", "log_offset", "log_ts", "is_event",
@@ -77,8 +84,16 @@ def decode_events(log: DataFrame, dedup: bool = True, keep_raw: bool = False,
         cols.append(F.when(~F.col("is_event"), payload_text("value")).alias("raw_text"))
     cols += [F.col(f"_carry_{c}").alias(c) for c in carry]
     decoded = parsed.select(*cols)
+    if fields is not None:
+        keep = ["log_partition", "log_offset", "log_ts"] + [c for c in fields if c not in
+                                                            ("log_partition", "log_offset", "log_ts")]
+        decoded = decoded.select(*keep, *[c for c in carry if c not in keep])
     if dedup:
-        decoded = decoded.dropDuplicates(["log_partition", "log_offset"])
+        # archive copies are identical rows, so a distinct over every column
+        # equals dropping duplicates by (partition, offset); with all columns
+        # as grouping keys, later filters (log time, event time, domain) are
+        # pushed below this shuffle and the log-time bound reaches the scan
+        decoded = decoded.distinct()
     return decoded
 
 
@@ -116,7 +131,7 @@ def flatten_events(log: DataFrame, dedup: bool = True) -> DataFrame:
         cols.append(F.col(f"e.{name}").alias(name))
     flat = parsed.select(*cols).withColumn("event_date", utc_date("meta_dt"))
     if dedup:
-        flat = flat.dropDuplicates(["log_partition", "log_offset"])
+        flat = flat.dropDuplicates(["log_partition", "log_offset", "log_ts"])
     return flat
 
 

@@ -23,11 +23,11 @@ def _args(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_records(common.events(spark, data_dir))
+    return page_records(common.events(spark, data_dir, common.PAGE_FIELDS))
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_users(user_activity_rows(common.events(spark, data_dir)))
+    return common.users_table(spark, data_dir)
 
 
 def log_run_span(events: DataFrame) -> tuple[_dt.datetime, _dt.datetime]:
@@ -74,7 +74,7 @@ def api_active_user_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report_store(spark: SparkSession, data_dir: str, kind: str, store: str | None) -> DataFrame:
     """Backfill the report of every hourly run over the log's span into the
     store, then read it back with its window key for keyed lookups."""
-    events = common.events(spark, data_dir)
+    events = common.events(spark, data_dir, common.WINDOW_FIELDS)
     first, last = log_run_span(events)
     store = store or run_folder(spark, "reports")
     if kind == "bots":
@@ -100,7 +100,7 @@ def api_top_users_fetch_job(spark: SparkSession, data_dir: str, store: str | Non
 
 
 def api_hourly_reports_fetch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = common.events(spark, data_dir)
+    events = common.events(spark, data_dir, ["dt", "domain"])
     first, last = log_run_span(events)
     by_run = reports.hourly_reports_by_run(events, first, last)
     return api.hourly_reports_fetch(_args(spark, data_dir), by_run)

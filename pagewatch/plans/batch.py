@@ -40,7 +40,7 @@ def decode_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page ids as 64-bit and namespaces as 32-bit integers, per record."""
-    ev = common.events(spark, data_dir)
+    ev = common.events(spark, data_dir, ["page_id", "page_namespace"])
     return ev.select("log_partition", "log_offset", ascii_long("page_id").alias("page_id"),
                      int32("page_namespace").alias("namespace"))
 
@@ -80,7 +80,7 @@ def log_validation_job(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def dedup_redeliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dedup_redeliveries(common.events(spark, data_dir))
+    return quality.dedup_redeliveries(common.events(spark, data_dir, ["is_event", "event_id"]))
 
 
 def encode_events_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def encode_events_job(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def approx_top_creators_job(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    return quality.heavy_creators(common.events(spark, data_dir), share) \
+    return quality.heavy_creators(common.events(spark, data_dir, ["user_id", "user_text"]), share) \
         .select("user_id", "user_name", "approx_pages")
 
 
@@ -122,12 +122,12 @@ def feed_pages_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ tables
 
 def user_activity_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_activity_rows(common.events(spark, data_dir)) \
+    return user_activity_rows(common.events(spark, data_dir, common.USER_FIELDS)) \
         .select("log_partition", "log_offset", "id", "name", "page_id", "timestamp")
 
 
 def page_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_records(common.events(spark, data_dir)) \
+    return page_records(common.events(spark, data_dir, common.PAGE_FIELDS)) \
         .select("log_partition", "log_offset", "id", "url", "title", "domain", "namespace")
 
 
@@ -144,7 +144,7 @@ def compact_page_changes_job(spark: SparkSession, data_dir: str, root: str | Non
     from pagewatch.streaming.store import ChangeLogStore
 
     store = ChangeLogStore(spark, root or run_folder(spark, "pages-store"), "pages")
-    store.append(page_records(common.events(spark, data_dir)))
+    store.append(page_records(common.events(spark, data_dir, common.PAGE_FIELDS)))
     return store.compact()
 
 
@@ -199,7 +199,7 @@ def active_user_pages_job(spark: SparkSession, data_dir: str, start: Instant = D
 # ------------------------------------------------------------------ reports
 
 def _window(spark: SparkSession, data_dir: str, as_of: Instant, closed: str = "neither") -> DataFrame:
-    return trailing_window(common.events(spark, data_dir), as_of, closed=closed)
+    return trailing_window(common.events(spark, data_dir, common.WINDOW_FIELDS), as_of, closed=closed)
 
 
 def trailing_window_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
@@ -227,7 +227,7 @@ def top_users_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_A
 
 
 def hourly_domain_counts_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_event_counts(common.events(spark, data_dir))
+    return hourly_event_counts(common.events(spark, data_dir, ["dt", "domain"]))
 
 
 def run_report_job(spark: SparkSession, data_dir: str, as_of: Instant, store: str) -> dict[str, DataFrame]:
@@ -293,7 +293,7 @@ def hourly_report_backfill_job(spark: SparkSession, data_dir: str, first_run: In
     """The stored hourly table after a run at every full hour, computed as one
     job and written keyed by window_start."""
     store = store or run_folder(spark, "reports")
-    table = reports.hourly_report_backfill(common.events(spark, data_dir), first_run, last_run)
+    table = reports.hourly_report_backfill(common.events(spark, data_dir, ["dt", "domain"]), first_run, last_run)
     sinks.write_report(table, f"{store}/hourly")
     return sinks.read_report(spark, f"{store}/hourly", "hourly")
 
@@ -301,7 +301,7 @@ def hourly_report_backfill_job(spark: SparkSession, data_dir: str, first_run: In
 def bot_report_backfill_job(spark: SparkSession, data_dir: str, first_run: Instant = BACKFILL_FIRST_RUN,
                             last_run: Instant = BACKFILL_LAST_RUN, store: str | None = None) -> DataFrame:
     store = store or run_folder(spark, "reports")
-    table = reports.bot_report_backfill(common.events(spark, data_dir), first_run, last_run)
+    table = reports.bot_report_backfill(common.events(spark, data_dir, ["dt", "domain", "user_is_bot"]), first_run, last_run)
     sinks.write_report(table, f"{store}/bots")
     return sinks.read_report(spark, f"{store}/bots", "bots")
 
@@ -309,7 +309,7 @@ def bot_report_backfill_job(spark: SparkSession, data_dir: str, first_run: Insta
 def top_users_backfill_job(spark: SparkSession, data_dir: str, first_run: Instant = BACKFILL_FIRST_RUN,
                            last_run: Instant = BACKFILL_LAST_RUN, store: str | None = None) -> DataFrame:
     store = store or run_folder(spark, "reports")
-    table = reports.top_users_backfill(common.events(spark, data_dir), first_run, last_run)
+    table = reports.top_users_backfill(common.events(spark, data_dir, common.WINDOW_FIELDS), first_run, last_run)
     sinks.write_report(table, f"{store}/top_users")
     return sinks.read_report(spark, f"{store}/top_users", "top_users")
 

@@ -39,14 +39,22 @@ def calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_api_calls(spark, table_path(data_dir, CALLS_TABLE))
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded events, each log position once."""
-    return decode_events(log(spark, data_dir))
+# Decoded fields each family of jobs reads; archive copies are removed over
+# these columns only, so the shuffle that removes them stays narrow.
+USER_FIELDS = ["user_id", "user_text", "page_id"]
+PAGE_FIELDS = ["page_id", "uri", "page_title", "domain", "page_namespace"]
+WINDOW_FIELDS = ["dt", "domain", "page_id", "page_title", "user_id", "user_text", "user_is_bot"]
+
+
+def events(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+    """Decoded events, each log position once; all payload columns unless
+    `fields` names the ones needed."""
+    return decode_events(log(spark, data_dir), fields=fields)
 
 
 def users_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_users(user_activity_rows(events(spark, data_dir)))
+    return current_users(user_activity_rows(events(spark, data_dir, USER_FIELDS)))
 
 
 def pages_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_pages(page_records(events(spark, data_dir)))
+    return current_pages(page_records(events(spark, data_dir, PAGE_FIELDS)))
