@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagewatch.operators.events import decode_events, page_records, user_activity_rows
 from pagewatch.operators.tables import current_pages, current_users
 from pagewatch.session import apply_defaults
-from pagewatch.sources.log import read_api_calls, read_feed, read_log, table_path
+from pagewatch.sources.log import read_api_calls, read_feed, read_log, spread_small_scan, table_path
 
 # The hour the report jobs are run for unless told otherwise: 14:30 UTC on
 # 2026-03-05, so the trailing window covers 08:00 to 14:00.
@@ -26,7 +26,7 @@ CALLS_TABLE = "api_calls"
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_defaults(spark)
-    return read_log(spark, table_path(data_dir, LOG_TABLE))
+    return spread_small_scan(read_log(spark, table_path(data_dir, LOG_TABLE)), ["partition", "offset"])
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
