@@ -29,20 +29,36 @@ def _number_within_partition(batches):
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                num_partitions: int | None = None) -> DataFrame:
-    """Add `rank_col` = 1, 2, ... following `order`, which must be a total
-    order over the rows (ties broken by unique keys) for the ranks to be
-    deterministic."""
+                num_partitions: int | None = None, group: list[str] | None = None) -> DataFrame:
+    """Add `rank_col` = 1, 2, ... following `order` (within each `group`
+    when given), which must be a total order over the rows of a group (ties
+    broken by unique keys) for the ranks to be deterministic.
+
+    Rows are range-partitioned on (group, order), so even one group larger
+    than a task can hold is spread over several partitions; each row's rank
+    is its position in its partition plus the rows of its group in earlier
+    partitions."""
     spark = df.sparkSession
+    group = group or []
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keys = [F.col(g).asc_nulls_first() for g in group] + order
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     schema = T.StructType(ranged.schema.fields + [
         T.StructField("_pid", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)])
     numbered = ranged.mapInPandas(_number_within_partition, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = numbered.groupBy("_pid").agg(F.max("_local").alias("_size"))
-    # one row per partition: a bounded table, so a single-partition window
-    # and a broadcast are safe here
-    offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset"))
-    return numbered.join(F.broadcast(offsets), "_pid") \
-        .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")) \
-        .drop("_pid", "_local", "_offset")
+    # per (partition, group): its first local number and its size
+    cells = numbered.groupBy("_pid", *group).agg(F.min("_local").alias("_start"), F.count(F.lit(1)).alias("_size"))
+    if group:
+        # one row per (partition, group): at most groups + partitions rows
+        before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = cells.select("_pid", *group, "_start",
+                               F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+        joined = numbered.join(offsets, ["_pid", *group])
+    else:
+        # one row per partition: a bounded table, so a single-partition
+        # window and a broadcast are safe here
+        before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = cells.select("_pid", "_start", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+        joined = numbered.join(F.broadcast(offsets), "_pid")
+    return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local") - F.col("_start") + 1).cast("int")) \
+        .drop("_pid", "_local", "_offset", "_start")

@@ -23,7 +23,7 @@ def _args(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_records(common.events(spark, data_dir, common.PAGE_FIELDS))
+    return common.page_changes(spark, data_dir)
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:

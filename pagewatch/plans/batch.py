@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagewatch.functions import epoch_millis, format_utc_seconds, int32, ascii_long
 from pagewatch.model import DECODED_COLUMNS
-from pagewatch.operators import lookups, quality, reports, tables
+from pagewatch.operators import lookups, profiles, quality, reports, tables
 from pagewatch.operators.events import (
     decode_events,
     flatten_events,
@@ -97,6 +97,16 @@ def approx_top_creators_job(spark: SparkSession, data_dir: str, share: float = 0
         .select("user_id", "user_name", "approx_pages")
 
 
+def event_lag_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late events reach the log, per event-time hour."""
+    return profiles.event_lag_by_hour(common.events(spark, data_dir, ["dt"]))
+
+
+def user_renames_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts seen under more than one name, names in order of first use."""
+    return profiles.user_renames(common.events(spark, data_dir, ["user_id", "user_text"]))
+
+
 # ------------------------------------------------------------------ feed text
 
 def sse_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +154,7 @@ def compact_page_changes_job(spark: SparkSession, data_dir: str, root: str | Non
     from pagewatch.streaming.store import ChangeLogStore
 
     store = ChangeLogStore(spark, root or run_folder(spark, "pages-store"), "pages")
-    store.append(page_records(common.events(spark, data_dir, common.PAGE_FIELDS)))
+    store.append(common.page_changes(spark, data_dir))
     return store.compact()
 
 

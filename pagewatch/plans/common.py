@@ -46,15 +46,24 @@ PAGE_FIELDS = ["page_id", "uri", "page_title", "domain", "page_namespace"]
 WINDOW_FIELDS = ["dt", "domain", "page_id", "page_title", "user_id", "user_text", "user_is_bot"]
 
 
-def events(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+def events(spark: SparkSession, data_dir: str, fields: list[str] | None = None, dedup: bool = True) -> DataFrame:
     """Decoded events, each log position once; all payload columns unless
-    `fields` names the ones needed."""
-    return decode_events(log(spark, data_dir), fields=fields)
+    `fields` names the ones needed. `dedup=False` keeps archive copies, for
+    consumers whose result does not change under repeated rows (latest or
+    earliest value per key), which saves the shuffle that removes them."""
+    return decode_events(log(spark, data_dir), fields=fields, dedup=dedup)
 
 
 def users_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_users(user_activity_rows(events(spark, data_dir, USER_FIELDS)))
+    # the upsert rule is idempotent under repeated rows: no copy removal needed
+    return current_users(user_activity_rows(events(spark, data_dir, USER_FIELDS, dedup=False)))
 
 
 def pages_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_pages(page_records(events(spark, data_dir, PAGE_FIELDS)))
+    return current_pages(page_records(events(spark, data_dir, PAGE_FIELDS, dedup=False)))
+
+
+def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page change rows for consumers that take latest or earliest values
+    (as-of lookups, first appearance); archive copies cannot change those."""
+    return page_records(events(spark, data_dir, PAGE_FIELDS, dedup=False))

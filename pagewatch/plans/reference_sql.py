@@ -156,6 +156,21 @@ SELECT user_id,
 FROM reg GROUP BY user_id
 HAVING count(*) >= 0.005 * (SELECT count(*) FROM reg)"""
 
+USER_RENAMES_SQL = f"""WITH {_DECODED}, firsts AS (
+  SELECT user_id, user_text, min((log_ts, log_partition, log_offset)) AS first_use
+  FROM decoded WHERE user_id IS NOT NULL AND user_text IS NOT NULL GROUP BY user_id, user_text
+)
+SELECT user_id, list(user_text ORDER BY first_use) AS names, count(*) - 1 AS renames
+FROM firsts GROUP BY user_id HAVING count(*) > 1"""
+
+EVENT_LAG_COUNTS_SQL = f"""WITH {_DECODED}, lagged AS (
+  SELECT date_trunc('hour', dt) AS window_start, (epoch_us(log_ts) - epoch_us(dt)) / 1000000.0 AS lag
+  FROM decoded WHERE dt IS NOT NULL
+)
+SELECT window_start, count(*) AS events, count(*) FILTER (WHERE lag < 0) AS logged_early,
+       count(*) FILTER (WHERE lag > 600) AS logged_late, max(lag) AS max_lag_seconds
+FROM lagged GROUP BY window_start"""
+
 # ------------------------------------------------------------------ feed text
 
 SSE_PAYLOADS_SQL = """
@@ -644,6 +659,7 @@ def reference_sql() -> dict[str, str]:
         "log_validation": LOG_VALIDATION_SQL,
         "dedup_redeliveries": DEDUP_REDELIVERIES_SQL,
         "approx_top_creators": APPROX_TOP_CREATORS_SQL,
+        "user_renames": USER_RENAMES_SQL,
         "sse_payloads": SSE_PAYLOADS_SQL,
         "capture_feed_to_log": CAPTURE_FEED_TO_LOG_SQL,
         "feed_pages_table": FEED_PAGES_TABLE_SQL,
