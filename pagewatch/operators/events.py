@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagewatch.functions import (
     ascii_long,
@@ -32,6 +33,18 @@ def is_event_value(value: Column) -> Column:
     return F.coalesce(F.is_valid_utf8(value) & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
+CORRUPT = "_corrupt_record"
+_PARSE_SCHEMA = T.StructType(USED_EVENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+
+
+def _is_event_after_parse(value: Column, parsed: Column) -> Column:
+    """The object test, reusing the parse: a parse without a corrupt record
+    is an object; only values with one (malformed text, a non-object, or a
+    field of the wrong type) are scanned a second time for an object."""
+    ok = parsed.isNotNull() & (parsed[CORRUPT].isNull() | F.json_object_keys(payload_text(value)).isNotNull())
+    return F.coalesce(F.is_valid_utf8(value) & ok, F.lit(False))
+
+
 def unique_records(log: DataFrame) -> DataFrame:
     """Drop archive copies: rows equal in (partition, offset) are one record."""
     return log.dropDuplicates(["partition", "offset"])
@@ -51,22 +64,23 @@ def decode_events(log: DataFrame, dedup: bool = True, keep_raw: bool = False,
     than the caller uses.
     """
     carry = carry or []
-    checked = log.select(
+    positioned = log.select(
         *[F.col(c).alias(f"_carry_{c}") for c in carry],
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("log_ts"),
         F.col("value"),
-        is_event_value(F.col("value")).alias("is_event"),
     )
     # The parse sits inside a one-element explode: filters on parsed fields
     # cannot be pushed below a generator, so each value is parsed once even
     # when a window filter is pushed towards the scan.
-    parsed = checked.select(
+    exploded = positioned.select(
         "*",
-        F.explode(F.array(F.when(F.col("is_event"), F.from_json(payload_text("value"), USED_EVENT_SCHEMA))))
-        .alias("e"),
+        F.explode(F.array(F.from_json(payload_text("value"), _PARSE_SCHEMA,
+                                      {"columnNameOfCorruptRecord": CORRUPT}))).alias("_e"),
     )
+    parsed = exploded.select("*", _is_event_after_parse(F.col("value"), F.col("_e")).alias("is_event")) \
+        .select("*", F.when(F.col("is_event"), F.col("_e")).alias("e"))
     cols = [
         "log_partition", "log_offset", "log_ts", "is_event",
         F.col("e.meta.id").alias("event_id"),
@@ -104,16 +118,15 @@ def flatten_events(log: DataFrame, dedup: bool = True) -> DataFrame:
     `$schema` becomes `schema_uri`, and `event_date` is the UTC date of
     `meta_dt`, the partition column of the stored table.
     """
+    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = log.select(
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("log_ts"),
-        is_event_value(F.col("value")).alias("is_event"),
         F.col("value"),
-    ).where("is_event").select(
-        "log_partition", "log_offset", "log_ts",
-        F.from_json(payload_text("value"), EVENT_SCHEMA).alias("e"),
-    )
+        F.from_json(payload_text("value"), schema, {"columnNameOfCorruptRecord": CORRUPT}).alias("_e"),
+    ).where(_is_event_after_parse(F.col("value"), F.col("_e"))).select(
+        "log_partition", "log_offset", "log_ts", F.col("_e").alias("e"))
     meta = [f.name for f in EVENT_SCHEMA["meta"].dataType.fields]
     perf = [f.name for f in EVENT_SCHEMA["performer"].dataType.fields]
     cols: list[Column | str] = ["log_partition", "log_offset", "log_ts", F.col("e.`$schema`").alias("schema_uri")]

@@ -49,7 +49,8 @@ def _window_key(ts: str) -> F.Column:
 def write_report(report: DataFrame, path: str) -> None:
     """Store report rows keyed by window_start, replacing stored rows with
     the same window_start and keeping all others."""
-    report.withColumn(WINDOW_KEY, _window_key("window_start")) \
+    # one task per stored window, so each window partition holds one file
+    report.withColumn(WINDOW_KEY, _window_key("window_start")).repartition(WINDOW_KEY) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(WINDOW_KEY).parquet(path)
 
