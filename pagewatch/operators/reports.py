@@ -146,6 +146,13 @@ def top_users_report(window_events: DataFrame, as_of: str | _dt.datetime, k: int
     return nested.select(*_window_labels(as_of, hours), "users")
 
 
+def hourly_rows_before(stored: DataFrame, as_of: str | _dt.datetime, hours: int = 6) -> DataFrame:
+    """The stored hourly rows of the `hours` hours before as_of's hour:
+    selected by window_start range, not an arbitrary number of rows."""
+    lower, upper = window_bounds(as_of, hours)
+    return stored.where((F.col("window_start") >= instant(lower)) & (F.col("window_start") < instant(upper)))
+
+
 # ------------------------------------------------------------------ backfill
 
 def run_hours(spark: SparkSession, first_run: str | _dt.datetime, last_run: str | _dt.datetime) -> DataFrame:
@@ -290,6 +297,6 @@ def top_users_backfill(events: DataFrame, first_run: str | _dt.datetime, last_ru
 __all__ = [
     "HOURLY_ENTRY", "TOP_K", "bot_counts_by_domain", "bot_counts_by_run", "bot_report", "bot_report_backfill",
     "hourly_counts_by_run", "hourly_domain_counts", "hourly_report", "hourly_report_backfill",
-    "hourly_reports_by_run", "run_hours", "top_users", "top_users_backfill", "top_users_by_run",
+    "hourly_reports_by_run", "hourly_rows_before", "run_hours", "top_users", "top_users_backfill", "top_users_by_run",
     "top_users_report", "user_page_rollup",
 ]

@@ -107,13 +107,4 @@ def api_hourly_reports_fetch_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def api_call_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    args = _args(spark, data_dir)
-    changes = _page_changes(spark, data_dir)
-    users = _users(spark, data_dir)
-    return api.call_statuses(
-        args,
-        api.page_lookups(args, changes),
-        api.user_page_lists(args, users),
-        api.domain_page_counts(args, changes),
-        api.active_users(args, users),
-    )
+    return api.call_statuses(_args(spark, data_dir), _page_changes(spark, data_dir), _users(spark, data_dir))

@@ -79,13 +79,19 @@ def report_for_window(stored: DataFrame, window_start) -> DataFrame:
     return stored.where(F.col(WINDOW_KEY) == key.cast("long")).drop(WINDOW_KEY)
 
 
-def append_log(records: DataFrame, path: str, order: list[str] | None = None) -> None:
-    """Append keyless log records (key null, value bytes) to a log folder.
-    With `order`, records are written sorted within each file."""
+def append_log(records: DataFrame, path: str, order: list[str] | None = None, fmt: str = "parquet",
+               **options: str) -> None:
+    """Append keyless log records (key null, value bytes) to a log folder,
+    or publish them to a topic with `fmt='kafka'` (options such as
+    `kafka.bootstrap.servers` and `topic` are passed through). With `order`,
+    records are written sorted within each file."""
     out = records
     if order:
         out = out.sortWithinPartitions(*order)
-    out.write.mode("append").parquet(path)
+    if fmt == "kafka":
+        out.select("key", "value").write.format("kafka").options(**options).save()
+        return
+    out.write.mode("append").options(**options).format(fmt).save(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:

@@ -76,3 +76,16 @@ def test_backfill_equals_single_runs(events):
     top = {r["window_end"].hour: r["users"] for r in reports.top_users_backfill(events, first, last).collect()}
     single = reports.top_users_report(trailing_window(events, "2024-01-02 02:00:00"), "2024-01-02 02:00:00")
     assert top[2] == single.first()["users"]
+
+
+def test_stored_rows_are_read_by_window_key(spark, events, tmp_path):
+    from pagewatch.sources import sinks
+
+    store = str(tmp_path / "hourly")
+    sinks.write_report(reports.hourly_report(trailing_window(events, AS_OF)), store)
+    sinks.write_report(reports.hourly_report(trailing_window(events, AS_OF)), store)
+    stored = sinks.read_report(spark, store, "hourly")
+    assert stored.count() == 4
+    assert reports.hourly_rows_before(stored, "2024-01-02 01:10:00", hours=2).count() == 1
+    keyed = sinks.read_report(spark, store, "hourly", keep_key=True)
+    assert sinks.report_for_window(keyed, "2024-01-01 23:00:00").first()["time_end"] == "24"
