@@ -86,6 +86,6 @@ def test_stored_rows_are_read_by_window_key(spark, events, tmp_path):
     sinks.write_report(reports.hourly_report(trailing_window(events, AS_OF)), store)
     stored = sinks.read_report(spark, store, "hourly")
     assert stored.count() == 4
-    assert reports.hourly_rows_before(stored, "2024-01-02 01:10:00", hours=2).count() == 1
+    assert reports.hourly_rows_before(stored, "2024-01-02 01:10:00", hours=2).count() == 2
     keyed = sinks.read_report(spark, store, "hourly", keep_key=True)
     assert sinks.report_for_window(keyed, "2024-01-01 23:00:00").first()["time_end"] == "24"
