@@ -163,12 +163,16 @@ def trailing_window(events: DataFrame, as_of: str | _dt.datetime, hours: int = 6
     default `closed='neither'` an event exactly on either bound is dropped;
     `closed='left'` keeps the lower bound. Null event times never match.
     """
-    lower, upper = window_bounds(as_of, hours)
-    lower_ok = F.col("dt") >= instant(lower) if closed == "left" else F.col("dt") > instant(lower)
     if closed not in ("neither", "left"):
         raise ValueError(f"closed must be 'neither' or 'left', not {closed!r}")
-    return events.where((F.col("log_ts") <= instant(as_of)) & lower_ok & (F.col("dt") < instant(upper))) \
-        .select(*WINDOW_COLUMNS)
+    lower, upper = window_bounds(as_of, hours)
+    lower_ok = F.col("dt") >= instant(lower) if closed == "left" else F.col("dt") > instant(lower)
+    kept = events.where((F.col("log_ts") <= instant(as_of)) & lower_ok & (F.col("dt") < instant(upper)))
+    if "event_date" in events.columns:
+        # read from the event table: only the date partitions the window
+        # overlaps are scanned
+        kept = kept.where(F.col("event_date").between(utc_date(instant(lower)), utc_date(instant(upper))))
+    return kept.select(*WINDOW_COLUMNS)
 
 
 def user_activity_rows(events: DataFrame) -> DataFrame:

@@ -208,8 +208,17 @@ def active_user_pages_job(spark: SparkSession, data_dir: str, start: Instant = D
 
 # ------------------------------------------------------------------ reports
 
-def _window(spark: SparkSession, data_dir: str, as_of: Instant, closed: str = "neither") -> DataFrame:
-    return trailing_window(common.events(spark, data_dir, common.WINDOW_FIELDS), as_of, closed=closed)
+def _window(spark: SparkSession, data_dir: str, as_of: Instant, closed: str = "neither",
+            event_table: str | None = None) -> DataFrame:
+    """The trailing window, from the raw log or, when given, from the decoded
+    event table (which prunes to the window's date partitions)."""
+    if event_table:
+        from pagewatch.sources.event_table import read_event_table
+
+        events = read_event_table(spark, event_table, common.WINDOW_FIELDS)
+    else:
+        events = common.events(spark, data_dir, common.WINDOW_FIELDS)
+    return trailing_window(events, as_of, closed=closed)
 
 
 def trailing_window_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
@@ -240,15 +249,18 @@ def hourly_domain_counts_all_job(spark: SparkSession, data_dir: str) -> DataFram
     return hourly_event_counts(common.events(spark, data_dir, ["dt", "domain"]))
 
 
-def run_report_job(spark: SparkSession, data_dir: str, as_of: Instant, store: str) -> dict[str, DataFrame]:
+def run_report_job(spark: SparkSession, data_dir: str, as_of: Instant, store: str,
+                   event_table: str | None = None) -> dict[str, DataFrame]:
     """The hourly batch job: decode the log once, keep the trailing window,
     compute the three reports and store each under `store`, replacing rows
     with the same window_start.
 
     The window is persisted for the three reports, so the log is read and
-    parsed once per run rather than once per report.
+    parsed once per run rather than once per report. With `event_table` the
+    run reads the decoded table instead of the log and touches only the
+    window's date partitions.
     """
-    window = _window(spark, data_dir, as_of).persist()
+    window = _window(spark, data_dir, as_of, event_table=event_table).persist()
     try:
         out = {
             "hourly": reports.hourly_report(window),
