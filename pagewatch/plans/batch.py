@@ -1,8 +1,9 @@
 """Batch jobs over a data folder holding the log, the feed capture and the
 API access log. Each job takes (spark, data_dir) plus its parameters and
-returns a lazy DataFrame; jobs whose contract includes storing their output
-write it under the session's shared checkpoint folder and return what was
-stored, read back.
+returns a lazy DataFrame. Jobs that store their output (report store, event
+table, quarantine, change logs) write it under the session's shared
+checkpoint folder unless given a location, and return what was stored, read
+back.
 """
 
 from __future__ import annotations

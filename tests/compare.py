@@ -66,7 +66,7 @@ def duck_rows(con, sql: str, cols: list[str]) -> Counter:
     names = rel.columns
     missing = [c for c in cols if c not in names]
     if missing:
-        raise AssertionError(f"reference lacks columns {missing}; has {names}")
+        raise AssertionError(f"the SQL result lacks columns {missing}; has {names}")
     idx = [names.index(c) for c in cols]
     return Counter(_hashable(tuple(norm(row[i]) for i in idx)) for row in rel.fetchall())
 
