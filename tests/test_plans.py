@@ -43,3 +43,11 @@ def test_log_time_bound_reaches_the_scan(spark, small_dir):
 def test_api_answers_use_equi_joins(spark, small_dir, job):
     text = plan(job(spark, small_dir))
     assert not any(n in text for n in PAIR_JOINS)
+
+
+def test_stored_reports_are_read_by_window_key(spark, small_dir):
+    df = api.api_bot_report_fetch_job(spark, small_dir)
+    df.collect()
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(window_hour" in text
+    assert "dynamicpruning" in text
