@@ -59,6 +59,15 @@ def log_validation(log: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
 
 
+def quarantine_by_reason_daily(log: DataFrame) -> DataFrame:
+    """Quarantined records per reason and UTC log day, to follow the feed's
+    quality over time."""
+    bad = log_validation(log).join(
+        log.select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
+                   F.col("timestamp").alias("log_ts")).distinct(), ["log_partition", "log_offset"])
+    return bad.groupBy(_utc_date("log_ts").alias("log_day"), "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
 def dedup_redeliveries(events: DataFrame) -> DataFrame:
     """One row per event id: the first record carrying it by
     (log_ts, partition, offset) and the number of positions that carry it."""

@@ -80,6 +80,11 @@ def log_validation_job(spark: SparkSession, data_dir: str, root: str | None = No
     return spark.read.schema(bad.schema).parquet(root).select("log_partition", "log_offset", "reason", "value")
 
 
+def quarantine_by_reason_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined records per reason and log day."""
+    return quality.quarantine_by_reason_daily(common.log(spark, data_dir))
+
+
 def dedup_redeliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedup_redeliveries(common.events(spark, data_dir, ["is_event", "event_id"]))
 
@@ -159,6 +164,17 @@ def compact_page_changes_job(spark: SparkSession, data_dir: str, root: str | Non
     return store.compact()
 
 
+def compact_user_changes_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Compact the users change log: per (id, timestamp) and column, the
+    latest non-null value and its version, swapped in atomically."""
+    from pagewatch.operators.events import user_activity_rows
+    from pagewatch.streaming.store import ChangeLogStore
+
+    store = ChangeLogStore(spark, root or run_folder(spark, "users-store"), "users")
+    store.append(user_activity_rows(common.events(spark, data_dir, common.USER_FIELDS, dedup=False)))
+    return store.compact()
+
+
 # ------------------------------------------------------------------ lookups
 
 def distinct_domains_job(spark: SparkSession, data_dir: str) -> DataFrame:

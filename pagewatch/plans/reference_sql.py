@@ -222,6 +222,22 @@ SELECT id, domain,
   max({{'log_ts': log_ts, 'log_partition': log_partition, 'log_offset': log_offset}}) FILTER (WHERE namespace IS NOT NULL) AS namespace_ver
 FROM page_changes GROUP BY id, domain"""
 
+COMPACT_USER_CHANGES_SQL = f"""WITH {_TABLES}
+SELECT id, "timestamp",
+  arg_max(name, ("timestamp", log_partition, log_offset)) FILTER (WHERE name IS NOT NULL) AS name,
+  max({{'log_ts': "timestamp", 'log_partition': log_partition, 'log_offset': log_offset}})
+    FILTER (WHERE name IS NOT NULL) AS name_ver,
+  arg_max(page_id, ("timestamp", log_partition, log_offset)) FILTER (WHERE page_id IS NOT NULL) AS page_id,
+  max({{'log_ts': "timestamp", 'log_partition': log_partition, 'log_offset': log_offset}})
+    FILTER (WHERE page_id IS NOT NULL) AS page_id_ver
+FROM activity GROUP BY id, "timestamp"
+"""
+
+QUARANTINE_BY_REASON_DAILY_SQL = LOG_VALIDATION_SQL.replace(
+    "SELECT log_partition, log_offset, reason, value FROM checked WHERE reason IS NOT NULL",
+    "SELECT CAST(r.log_ts AS DATE) AS log_day, c.reason, count(*) AS records FROM checked c "
+    "JOIN records r USING (log_partition, log_offset) WHERE c.reason IS NOT NULL GROUP BY 1, 2")
+
 # ------------------------------------------------------------------ lookups
 
 DISTINCT_DOMAINS_SQL = f"""WITH {_TABLES}
@@ -668,6 +684,8 @@ def reference_sql() -> dict[str, str]:
         "current_users": CURRENT_USERS_SQL,
         "current_pages": CURRENT_PAGES_SQL,
         "compact_page_changes": COMPACT_PAGE_CHANGES_SQL,
+        "compact_user_changes": COMPACT_USER_CHANGES_SQL,
+        "quarantine_by_reason_daily": QUARANTINE_BY_REASON_DAILY_SQL,
         "distinct_domains": DISTINCT_DOMAINS_SQL,
         "domain_page_counts_all": DOMAIN_PAGE_COUNTS_ALL_SQL,
         "user_page_lists_all": USER_PAGE_LISTS_ALL_SQL,

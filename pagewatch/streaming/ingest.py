@@ -77,16 +77,23 @@ def ingest(decoded: DataFrame, root: str, available_now: bool = False) -> list[S
 
 
 def await_either(queries: list[StreamingQuery]) -> None:
-    """Wait until any query stops, then stop the others; a failure of either
-    is raised after both are stopped."""
+    """Wait on the ingest queries and stop them all as soon as either fails;
+    the failure is raised after every query is stopped. A query that ends
+    without failing (an available-now run that drained its input) leaves the
+    other running until it ends too."""
     spark = queries[0].sparkSession
     try:
-        spark.streams.awaitAnyTermination()
+        while any(q.isActive for q in queries):
+            try:
+                spark.streams.awaitAnyTermination()
+            finally:
+                spark.streams.resetTerminated()
+            if any(q.exception() is not None for q in queries):
+                break
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
     for q in queries:
         err = q.exception()
         if err is not None:
