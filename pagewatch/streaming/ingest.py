@@ -81,7 +81,7 @@ def await_either(queries: list[StreamingQuery]) -> None:
     the failure is raised after every query is stopped. A query that ends
     without failing (an available-now run that drained its input) leaves the
     other running until it ends too."""
-    spark = queries[0].sparkSession
+    spark = SparkSession.active()
     try:
         while any(q.isActive for q in queries):
             try:
