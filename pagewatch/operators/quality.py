@@ -47,25 +47,25 @@ def log_validation(log: DataFrame) -> DataFrame:
     the raw bytes for the quarantine folder."""
     rows = log.select("partition", "offset", "timestamp", "value").dropDuplicates(["partition", "offset"])
     checked = decode_events(rows, dedup=False, carry=["value"])
+    # only a namespace that did not convert is looked up in the raw text
+    # again, so nearly every record is parsed once
     sent_namespace = F.get_json_object(payload_text("value"), "$.page_namespace").isNotNull()
     reason = (
         F.when(~F.col("is_event"), "not_event")
         .when(F.col("dt").isNull(), "no_time")
         .when(F.col("domain").isNull(), "no_domain")
         .when(ascii_long("page_id").isNull(), "bad_page_id")
-        .when(sent_namespace & int32("page_namespace").isNull(), "bad_namespace")
+        .when(int32("page_namespace").isNull() & sent_namespace, "bad_namespace")
     )
-    return checked.select("log_partition", "log_offset", reason.alias("reason"), "value") \
+    return checked.select("log_partition", "log_offset", "log_ts", reason.alias("reason"), "value") \
         .where(F.col("reason").isNotNull())
 
 
 def quarantine_by_reason_daily(log: DataFrame) -> DataFrame:
     """Quarantined records per reason and UTC log day, to follow the feed's
     quality over time."""
-    bad = log_validation(log).join(
-        log.select(F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
-                   F.col("timestamp").alias("log_ts")).distinct(), ["log_partition", "log_offset"])
-    return bad.groupBy(_utc_date("log_ts").alias("log_day"), "reason").agg(F.count(F.lit(1)).alias("records"))
+    return log_validation(log).groupBy(_utc_date("log_ts").alias("log_day"), "reason") \
+        .agg(F.count(F.lit(1)).alias("records"))
 
 
 def dedup_redeliveries(events: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def event_table_write_job(spark: SparkSession, data_dir: str, root: str | None =
     log = common.log(spark, data_dir)
     flat = flatten_events(log)
     sinks.write_table(flat, f"{root}/events", partition_by=["event_date"])
-    sinks.write_table(quality.log_validation(log), f"{root}/quarantine", partition_by=["reason"])
+    sinks.write_table(quality.log_validation(log).drop("log_ts"), f"{root}/quarantine", partition_by=["reason"])
     stored = spark.read.parquet(f"{root}/events")
     return stored.select(*[c for c in flat.columns])
 
@@ -75,7 +75,7 @@ def log_validation_job(spark: SparkSession, data_dir: str, root: str | None = No
     """Quarantine records that cannot feed reports or tables, with a reason,
     written to their own folder; good records stay for the reports."""
     root = root or run_folder(spark, "quarantine")
-    bad = quality.log_validation(common.log(spark, data_dir))
+    bad = quality.log_validation(common.log(spark, data_dir)).drop("log_ts")
     sinks.write_table(bad, root)
     return spark.read.schema(bad.schema).parquet(root).select("log_partition", "log_offset", "reason", "value")
 
