@@ -8,11 +8,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewatch.functions import ceil_to, MICROS_PER_HOUR
+from pagewatch.functions import MICROS_PER_HOUR, ceil_to
 from pagewatch.operators import api, reports
-from pagewatch.operators.events import page_records
-from pagewatch.operators.tables import current_users
-from pagewatch.operators.events import user_activity_rows
 from pagewatch.plans import common
 from pagewatch.session import run_folder
 from pagewatch.sources import sinks
