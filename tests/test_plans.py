@@ -51,3 +51,19 @@ def test_stored_reports_are_read_by_window_key(spark, small_dir):
     text = plan(df)
     assert "PartitionFilters: [isnotnull(window_hour" in text
     assert "dynamicpruning" in text
+
+
+def test_counts_combine_before_the_shuffle(spark, small_dir):
+    text = batch.hourly_domain_counts_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # a partial count below the exchange and a final count above it
+    assert "partial_count" in text and text.count("HashAggregate") >= 2
+
+
+def test_titles_are_gathered_only_for_the_winners(spark, small_dir):
+    text = plan(batch.top_users_job(spark, small_dir))
+    assert "LeftSemi" in text and "BroadcastExchange" in text
+
+
+def test_window_parses_each_value_once(spark, small_dir):
+    text = batch.trailing_window_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("from_json") == 1
