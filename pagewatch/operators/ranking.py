@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
+
+from pagewatch.session import checkpoint_root
 
 
 def _number_within_partition(batches):
@@ -45,7 +46,11 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     schema = T.StructType(ranged.schema.fields + [
         T.StructField("_pid", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)])
-    numbered = ranged.mapInPandas(_number_within_partition, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    # the numbering is written to the shared checkpoint folder: both uses
+    # below read the same rows, no executor memory is held, and losing an
+    # executor does not lose them
+    checkpoint_root(spark)
+    numbered = ranged.mapInPandas(_number_within_partition, schema).checkpoint(eager=True)
     # per (partition, group): its first local number and its size
     cells = numbered.groupBy("_pid", *group).agg(F.min("_local").alias("_start"), F.count(F.lit(1)).alias("_size"))
     if group:
