@@ -279,11 +279,7 @@ def run_report_job(spark: SparkSession, data_dir: str, as_of: Instant, store: st
     """
     window = _window(spark, data_dir, as_of, event_table=event_table).persist()
     try:
-        out = {
-            "hourly": reports.hourly_report(window),
-            "bots": reports.bot_report(window, as_of),
-            "top_users": reports.top_users_report(window, as_of),
-        }
+        out = {kind: build(window, as_of) for kind, build in REPORT_BUILDERS.items()}
         for kind, df in out.items():
             sinks.write_report(df, f"{store}/{kind}")
     finally:
@@ -291,27 +287,47 @@ def run_report_job(spark: SparkSession, data_dir: str, as_of: Instant, store: st
     return out
 
 
-def _stored_run(spark: SparkSession, data_dir: str, as_of: Instant, kind: str, store: str | None) -> DataFrame:
-    store = store or run_folder(spark, "reports")
-    produced = run_report_job(spark, data_dir, as_of, store)[kind]
+REPORT_BUILDERS = {
+    "hourly": lambda window, as_of: reports.hourly_report(window),
+    "bots": reports.bot_report,
+    "top_users": reports.top_users_report,
+}
+
+
+def _stored_report(spark: SparkSession, store: str, kind: str, produced: DataFrame) -> DataFrame:
+    """This run's rows as stored: the store read back, limited to the
+    windows the run produced."""
     stored = sinks.read_report(spark, f"{store}/{kind}", kind)
-    # return this run's rows as stored
     return stored.join(produced.select("window_start"), "window_start", "left_semi")
 
 
 def hourly_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF,
                           store: str | None = None) -> DataFrame:
-    return _stored_run(spark, data_dir, as_of, "hourly", store)
+    """The hourly job (all three reports from one decoded window); returns
+    the hourly rows it stored."""
+    store = store or run_folder(spark, "reports")
+    produced = run_report_job(spark, data_dir, as_of, store)["hourly"]
+    return _stored_report(spark, store, "hourly", produced)
+
+
+def _single_report_run(spark: SparkSession, data_dir: str, as_of: Instant, kind: str,
+                       store: str | None) -> DataFrame:
+    store = store or run_folder(spark, "reports")
+    produced = REPORT_BUILDERS[kind](_window(spark, data_dir, as_of), as_of)
+    sinks.write_report(produced, f"{store}/{kind}")
+    return _stored_report(spark, store, kind, produced)
 
 
 def bot_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF,
                        store: str | None = None) -> DataFrame:
-    return _stored_run(spark, data_dir, as_of, "bots", store)
+    """The bot report of one run, stored under its window_start."""
+    return _single_report_run(spark, data_dir, as_of, "bots", store)
 
 
 def top_users_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF,
                              store: str | None = None) -> DataFrame:
-    return _stored_run(spark, data_dir, as_of, "top_users", store)
+    """The top-users report of one run, stored under its window_start."""
+    return _single_report_run(spark, data_dir, as_of, "top_users", store)
 
 
 def report_rerun_idempotent_job(spark: SparkSession, data_dir: str,
