@@ -171,6 +171,37 @@ SELECT window_start, count(*) AS events, count(*) FILTER (WHERE lag < 0) AS logg
        count(*) FILTER (WHERE lag > 600) AS logged_late, max(lag) AS max_lag_seconds
 FROM lagged GROUP BY window_start"""
 
+def _event_table_sql() -> str:
+    f = _field
+    groups = ("CASE WHEN json_type(j, '$.performer.user_groups') = 'ARRAY' "
+              "THEN CAST(json_extract(j, '$.performer.user_groups') AS VARCHAR[]) END")
+    dt = f('$.meta.dt', 'instant')
+    return f"""WITH {_RECORDS}
+SELECT log_partition, log_offset, log_ts,
+  {f('$."$schema"', 'string')} AS schema_uri,
+  {f('$.meta.uri', 'string')} AS meta_uri, {f('$.meta.request_id', 'string')} AS meta_request_id,
+  {f('$.meta.id', 'string')} AS meta_id, {dt} AS meta_dt, {f('$.meta.domain', 'string')} AS meta_domain,
+  {f('$.meta.stream', 'string')} AS meta_stream, {f('$.meta.topic', 'string')} AS meta_topic,
+  CAST({f('$.meta.partition', 'long')} AS INTEGER) AS meta_partition, {f('$.meta.offset', 'long')} AS meta_offset,
+  {f('$.database', 'string')} AS database, {f('$.page_id', 'digits')} AS page_id,
+  {f('$.page_title', 'string')} AS page_title, {f('$.page_namespace', 'long')} AS page_namespace,
+  {f('$.rev_id', 'digits')} AS rev_id, {f('$.rev_timestamp', 'string')} AS rev_timestamp,
+  {f('$.rev_sha1', 'string')} AS rev_sha1, {f('$.rev_minor_edit', 'bool')} AS rev_minor_edit,
+  {f('$.rev_len', 'long')} AS rev_len, {f('$.rev_content_model', 'string')} AS rev_content_model,
+  {f('$.rev_content_format', 'string')} AS rev_content_format,
+  {f('$.performer.user_text', 'string')} AS performer_user_text, {groups} AS performer_user_groups,
+  {f('$.performer.user_is_bot', 'bool')} AS performer_user_is_bot,
+  {f('$.performer.user_id', 'long')} AS performer_user_id,
+  {f('$.performer.user_registration_dt', 'instant')} AS performer_user_registration_dt,
+  {f('$.performer.user_edit_count', 'long')} AS performer_user_edit_count,
+  {f('$.page_is_redirect', 'bool')} AS page_is_redirect,
+  {f('$.comment', 'string')} AS comment, {f('$.parsedcomment', 'string')} AS parsedcomment,
+  CAST({dt} AS DATE) AS event_date
+FROM obj WHERE is_event"""
+
+
+EVENT_TABLE_WRITE_SQL = _event_table_sql()
+
 # ------------------------------------------------------------------ feed text
 
 SSE_PAYLOADS_SQL = """
@@ -670,6 +701,7 @@ def reference_sql() -> dict[str, str]:
     """Every statement by the name of the job it describes."""
     return {
         "decode_events": DECODE_EVENTS_SQL,
+        "event_table_write": EVENT_TABLE_WRITE_SQL,
         "conform_types": CONFORM_TYPES_SQL,
         "format_epoch_millis": FORMAT_EPOCH_MILLIS_SQL,
         "log_validation": LOG_VALIDATION_SQL,
