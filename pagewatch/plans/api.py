@@ -27,14 +27,14 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.users_table(spark, data_dir)
 
 
-def log_run_span(events: DataFrame) -> tuple[_dt.datetime, _dt.datetime]:
+def log_run_span(events: DataFrame) -> tuple[_dt.datetime, _dt.datetime] | None:
     """First and last full hour of the log's time span: the hours at which
-    the hourly report job is taken to have run. Two scalars reach the
-    driver."""
+    the hourly report job is taken to have run (None for an empty log). Two
+    scalars reach the driver."""
     hours = F.unix_micros(ceil_to("log_ts", MICROS_PER_HOUR)) / F.lit(MICROS_PER_HOUR)
     row = events.agg(F.min(hours).cast("long").alias("a"), F.max(hours).cast("long").alias("b")).first()
     if row["a"] is None:
-        raise ValueError("the log holds no records")
+        return None
     utc = _dt.timezone.utc
     return (_dt.datetime.fromtimestamp(row["a"] * 3600, tz=utc), _dt.datetime.fromtimestamp(row["b"] * 3600, tz=utc))
 
@@ -72,7 +72,12 @@ def _report_store(spark: SparkSession, data_dir: str, kind: str, store: str | No
     """Backfill the report of every hourly run over the log's span into the
     store, then read it back with its window key for keyed lookups."""
     events = common.events(spark, data_dir, common.WINDOW_FIELDS)
-    first, last = log_run_span(events)
+    span = log_run_span(events)
+    if span is None:
+        # nothing was logged, so no run stored anything
+        schema = sinks.read_report_schema(kind, keep_key=True)
+        return spark.createDataFrame([], schema)
+    first, last = span
     store = store or run_folder(spark, "reports")
     if kind == "bots":
         table = reports.bot_report_backfill(events, first, last)
@@ -98,8 +103,11 @@ def api_top_users_fetch_job(spark: SparkSession, data_dir: str, store: str | Non
 
 def api_hourly_reports_fetch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     events = common.events(spark, data_dir, ["dt", "domain"])
-    first, last = log_run_span(events)
-    by_run = reports.hourly_reports_by_run(events, first, last)
+    span = log_run_span(events)
+    if span is None:
+        # nothing was logged: no run stored an hourly row
+        span = ("1970-01-01 01:00:00", "1970-01-01 00:00:00")
+    by_run = reports.hourly_reports_by_run(events, *span)
     return api.hourly_reports_fetch(_args(spark, data_dir), by_run)
 
 

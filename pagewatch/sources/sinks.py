@@ -55,6 +55,12 @@ def write_report(report: DataFrame, path: str) -> None:
         .partitionBy(WINDOW_KEY).parquet(path)
 
 
+def read_report_schema(kind: str, keep_key: bool = False) -> T.StructType:
+    """The schema of a stored report, with its partition key if asked."""
+    fields = REPORT_SCHEMAS[kind].fields + ([T.StructField(WINDOW_KEY, T.LongType())] if keep_key else [])
+    return T.StructType(fields)
+
+
 def read_report(spark: SparkSession, path: str, kind: str, keep_key: bool = False) -> DataFrame:
     """Stored report rows; `kind` is hourly, bots or top_users. With
     `keep_key` the partition column `window_hour` (hours since the epoch of
