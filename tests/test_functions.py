@@ -51,3 +51,29 @@ def test_window_bounds_floor_to_the_hour():
     assert (lower.hour, upper.hour, upper.minute) == (8, 14, 0)
     lower, upper = window_bounds("2024-01-02 02:30:00", 6)
     assert (lower.day, lower.hour, upper.day, upper.hour) == (1, 20, 2, 2)
+
+
+def test_parse_id_matches_python_decimal_rule(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    digits = st.sampled_from("0123456789٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹०१२३४५६७८९০১২৩৪৫৬৭৮৯๐๑๒๓๔๕๖๗๘๙０１２３４５６７８９")
+    noise = st.sampled_from([" ", "+", "-", "a", "²", "½", "Ⅻ", ".", "\t"])
+    texts = st.lists(st.one_of(digits, digits, digits, noise), max_size=22).map("".join)
+    seen: list[str] = []
+
+    @settings(max_examples=300, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(texts)
+    def collect(text):
+        seen.append(text)
+
+    collect()
+
+    def expected(text):
+        if text and text.isdecimal() and int(text) < 2**63:
+            return int(text)
+        return None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(seen)], "i int, s string")
+    got = {r["i"]: r["v"] for r in df.select("i", parse_id("s").alias("v")).collect()}
+    assert got == {i: expected(t) for i, t in enumerate(seen)}
