@@ -310,6 +310,17 @@ def hourly_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = D
     return _stored_report(spark, store, "hourly", produced)
 
 
+def hourly_report_run_from_event_table_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF,
+                                           root: str | None = None) -> DataFrame:
+    """The hourly job as it runs on a large log: decode the log once into the
+    event table, then run the report job from the table, which reads only the
+    window's date partitions. Returns the hourly rows it stored."""
+    root = root or run_folder(spark, "event-table-reports")
+    event_table_write_job(spark, data_dir, root=f"{root}/decoded")
+    produced = run_report_job(spark, data_dir, as_of, f"{root}/store", event_table=f"{root}/decoded/events")
+    return _stored_report(spark, f"{root}/store", "hourly", produced["hourly"])
+
+
 def _single_report_run(spark: SparkSession, data_dir: str, as_of: Instant, kind: str,
                        store: str | None) -> DataFrame:
     store = store or run_folder(spark, "reports")

@@ -734,6 +734,7 @@ def reference_sql() -> dict[str, str]:
         "top_users": TOP_USERS_SQL,
         "hourly_domain_counts_all": HOURLY_DOMAIN_COUNTS_ALL_SQL,
         "hourly_report_run": HOURLY_REPORT_RUN_SQL,
+        "hourly_report_run_from_event_table": HOURLY_REPORT_RUN_SQL,
         "bot_report_run": BOT_REPORT_RUN_SQL,
         "top_users_report_run": TOP_USERS_REPORT_RUN_SQL,
         "report_rerun_idempotent": REPORT_RERUN_IDEMPOTENT_SQL,
