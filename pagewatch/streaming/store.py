@@ -171,8 +171,7 @@ class ChangeLogStore:
         v = self.committed_version()
         if v is not None and v >= upto:
             return self._snapshot(v)
-        compacted = resolve_versioned(self.versioned_rows().unionByName(self.spark.createDataFrame([], self.schema)),
-                                      self.kind)
+        compacted = resolve_versioned(self.versioned_rows(), self.kind)
         compacted.select(*self.schema.names).withColumn("v", F.lit(upto).cast("long")) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("v").parquet(self.snapshots_path)
