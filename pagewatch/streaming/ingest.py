@@ -65,14 +65,16 @@ def ingest_paths(root: str) -> dict[str, str]:
     }
 
 
-def ingest(decoded: DataFrame, root: str, available_now: bool = False) -> list[StreamingQuery]:
+def ingest(decoded: DataFrame, root: str, available_now: bool = False, name: str = "ingest") -> list[StreamingQuery]:
     """Fan one decoded stream out to the users and pages ingests, each with a
     fixed checkpoint under `root`. Calling it again on the same root resumes
-    both from their committed positions."""
+    both from their committed positions. The queries are named
+    `<name>_users` and `<name>_pages`; give each concurrent fan-out its own
+    name, as a session allows one active query per name."""
     p = ingest_paths(root)
     return [
-        users_ingest(decoded, p["users"], p["users_checkpoint"], available_now=available_now),
-        pages_ingest(decoded, p["pages"], p["pages_checkpoint"], available_now=available_now),
+        users_ingest(decoded, p["users"], p["users_checkpoint"], name=f"{name}_users", available_now=available_now),
+        pages_ingest(decoded, p["pages"], p["pages_checkpoint"], name=f"{name}_pages", available_now=available_now),
     ]
 
 

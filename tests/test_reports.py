@@ -89,3 +89,30 @@ def test_stored_rows_are_read_by_window_key(spark, events, tmp_path):
     assert reports.hourly_rows_before(stored, "2024-01-02 01:10:00", hours=2).count() == 2
     keyed = sinks.read_report(spark, store, "hourly", keep_key=True)
     assert sinks.report_for_window(keyed, "2024-01-01 23:00:00").first()["time_end"] == "24"
+
+
+def test_trailing_window_against_brute_force(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(9)
+    base = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
+    marks = [base + dt.timedelta(hours=h) for h in range(4, 18)]
+    records = []
+    for i in range(400):
+        t = rng.choice(marks) + dt.timedelta(microseconds=rng.choice([0, 0, 1, -1, 999_999, rng.randrange(3_600_000_000)]))
+        logged = t + dt.timedelta(seconds=rng.randrange(-900, 7200))
+        records.append((0, i, logged.strftime("%Y-%m-%d %H:%M:%S.%f"),
+                        event(dt_=t.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), domain="a", page_id=i)))
+    ev = decode_events(log_frame(spark, records))
+    as_of = "2026-03-05 14:30:00"
+    lower, upper = base + dt.timedelta(hours=8), base + dt.timedelta(hours=14)
+    cutoff = base + dt.timedelta(hours=14, minutes=30)
+    # collected timestamps are naive local times; compare them as instants
+    rows = {r["log_offset"]: (r["log_ts"].timestamp(), r["dt"].timestamp()) for r in ev.collect()}
+    lo, hi, cut = lower.timestamp(), upper.timestamp(), cutoff.timestamp()
+    for closed in ("neither", "left"):
+        got = {r["log_offset"] for r in trailing_window(ev, as_of, closed=closed).collect()}
+        want = {o for o, (logged, t) in rows.items()
+                if logged <= cut and (lo <= t if closed == "left" else lo < t) and t < hi}
+        assert got == want
