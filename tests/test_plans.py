@@ -67,3 +67,10 @@ def test_titles_are_gathered_only_for_the_winners(spark, small_dir):
 def test_window_parses_each_value_once(spark, small_dir):
     text = batch.trailing_window_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert text.count("from_json") == 1
+
+
+def test_scans_read_only_what_they_use(spark, small_dir):
+    text = plan(batch.format_epoch_millis_job(spark, small_dir))
+    assert "ReadSchema: struct<partition:int,offset:bigint,timestamp:timestamp>" in text
+    text = plan(api.api_domain_list_job(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(route), EqualTo(route,/api/v1/pages/domains)]" in text
