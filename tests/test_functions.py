@@ -77,3 +77,12 @@ def test_parse_id_matches_python_decimal_rule(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(seen)], "i int, s string")
     got = {r["i"]: r["v"] for r in df.select("i", parse_id("s").alias("v")).collect()}
     assert got == {i: expected(t) for i, t in enumerate(seen)}
+
+
+def test_event_instants_keep_microseconds(spark):
+    from pagewatch.functions import parse_event_instant
+
+    df = spark.createDataFrame([(s,) for s in ["2026-03-02T00:05:11.123456789Z", "2026-03-02T00:05:11.5Z",
+                                               "2026-03-02T00:05:11Z", "2026-03-02T00:05:11.Z"]], "s string")
+    got = [r["t"] for r in df.select(parse_event_instant("s").alias("t")).collect()]
+    assert [t.microsecond if t else None for t in got] == [123456, 500000, 0, None]
