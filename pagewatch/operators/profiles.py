@@ -4,10 +4,11 @@ arrive (which sets the streaming watermark) and which accounts were renamed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagewatch.functions import floor_hour, version
+from pagewatch.functions import floor_hour, utc_date, version
+from pagewatch.operators.tables import page_first_seen
 
 LATE_AFTER_SECONDS = 600
 
@@ -37,3 +38,15 @@ def user_renames(events: DataFrame) -> DataFrame:
     return names.where(F.size("_names") > 1).select(
         "user_id", F.transform("_names", lambda e: e["user_text"]).alias("names"),
         (F.size("_names") - 1).alias("renames"))
+
+
+def domain_growth_daily(page_changes: DataFrame) -> DataFrame:
+    """Per domain and UTC day with new pages: the pages first stored that day
+    and the pages stored by its end. The running total is a window over one
+    domain's days, so its size grows with the span of days, not with the
+    data."""
+    firsts = page_first_seen(page_changes)
+    per_day = firsts.groupBy("domain", utc_date("first_seen").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("new_pages"))
+    running = Window.partitionBy("domain").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.withColumn("pages_stored", F.sum("new_pages").over(running))

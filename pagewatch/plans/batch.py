@@ -108,6 +108,11 @@ def event_lag_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.event_lag_by_hour(common.events(spark, data_dir, ["dt"]))
 
 
+def domain_growth_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and total stored pages per domain and day."""
+    return profiles.domain_growth_daily(common.page_changes(spark, data_dir))
+
+
 def user_renames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts seen under more than one name, names in order of first use."""
     return profiles.user_renames(common.events(spark, data_dir, ["user_id", "user_text"]))

@@ -163,6 +163,14 @@ USER_RENAMES_SQL = f"""WITH {_DECODED}, firsts AS (
 SELECT user_id, list(user_text ORDER BY first_use) AS names, count(*) - 1 AS renames
 FROM firsts GROUP BY user_id HAVING count(*) > 1"""
 
+DOMAIN_GROWTH_DAILY_SQL = f"""WITH {_TABLES}, firsts AS (
+  SELECT id, domain, min(log_ts) AS first_seen FROM page_changes GROUP BY id, domain
+), per_day AS (
+  SELECT domain, CAST(first_seen AS DATE) AS day, count(*) AS new_pages FROM firsts GROUP BY 1, 2
+)
+SELECT domain, day, new_pages, sum(new_pages) OVER (PARTITION BY domain ORDER BY day) AS pages_stored
+FROM per_day"""
+
 EVENT_LAG_COUNTS_SQL = f"""WITH {_DECODED}, lagged AS (
   SELECT date_trunc('hour', dt) AS window_start, (epoch_us(log_ts) - epoch_us(dt)) / 1000000.0 AS lag
   FROM decoded WHERE dt IS NOT NULL
@@ -708,6 +716,7 @@ def reference_sql() -> dict[str, str]:
         "dedup_redeliveries": DEDUP_REDELIVERIES_SQL,
         "approx_top_creators": APPROX_TOP_CREATORS_SQL,
         "user_renames": USER_RENAMES_SQL,
+        "domain_growth_daily": DOMAIN_GROWTH_DAILY_SQL,
         "sse_payloads": SSE_PAYLOADS_SQL,
         "capture_feed_to_log": CAPTURE_FEED_TO_LOG_SQL,
         "feed_pages_table": FEED_PAGES_TABLE_SQL,
