@@ -256,6 +256,20 @@ def score(documents: DataFrame, model: QualityModel, id_column: str = "doc_id")
     return rows.mapInArrow(run, f"doc_id {kind}, score double, predicted int")
 
 
+def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows whose text scores 0.5 or more, as they are."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        m = shared.value
+        ids = WordIds(m.known)
+        for b in batches:
+            x = [pool(t.as_py(), ids, m.vectors) for t in b.column("text")]
+            yield b.filter(pa.array(m.network.scores(np.array(x)) >= 0.5)) if x else b
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id) -> F.Column:
     """Rows kept from training: a third of the ids, by checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagewatch.llm import (
     main_text,
     mixing,
+    ngram_join,
     packing,
     quality_classifier,
     quality_rules,
@@ -71,3 +72,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = web_archive.mark_revisits(read_table(spark, data_dir, "pages"))
     files = web_archive.write_archives(pages, run_folder(spark, "archives"))
     return web_archive.read_archives(files).drop("html", "url")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that near-duplicate links connect."""
+    return ngram_join.link_components(read_table(spark, data_dir, "documents")).drop("variant")
