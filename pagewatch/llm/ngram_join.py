@@ -26,15 +26,17 @@ other columns are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pagewatch.llm.components import components
-from pagewatch.llm.shingles import shingle_set
+from pagewatch.llm.shingles import mix, shingle_set
 from pagewatch.llm.text import broadcast_if_small, cut_lineage
 
 # Similarity is PART / WHOLE = 0.8 or more, in whole numbers.
@@ -46,66 +48,92 @@ FREQUENT_FROM, FREQUENT_MOST = 8, 1_000_000
 STAR_ROUNDS = 2
 
 
-def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The most frequent shingles of the corpus: their leading bits in order,
-    in how many documents each occurs, and how many bits were dropped.
+@dataclass(frozen=True)
+class Frequent:
+    """The frequent shingles: their leading bits in order, in how many documents
+    each occurs, and how many trailing bits are left out (`drop`)."""
 
-    Every shingle is counted. Tasks send them in sorted blocks of 32-bit
+    keys: np.ndarray
+    counts: np.ndarray
+    drop: int
+
+
+_LOW = np.uint64(0xFFFFFFFF)
+
+
+def _range_blocks(keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each range of `keys`: the keys' low 32 bits and the other
+    columns as packed arrays, in order of the keys."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    ranges, first = np.unique(keys >> np.uint64(32), return_index=True)
+    packed = [np.split(c, first[1:])[:len(ranges)] for c in ((keys & _LOW).astype(np.uint32), *(c[order] for c in columns))]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ranges.astype(np.int64)), *(pa.array([part.tobytes() for part in c], pa.binary()) for c in packed)],
+        ["range", "keys", "values"][:1 + len(packed)])
+
+
+def _whole_ranges(batches):
+    """Blocks arrive in order of their range: yields each range's keys and
+    values together. Only one range is held at a time."""
+    current, keys, values = None, [], []
+    for b in batches:
+        packed = b.column("values") if "values" in b.schema.names else [None] * b.num_rows
+        for number, k, v in zip(b.column("range").to_pylist(), b.column("keys"), packed):
+            if keys and number != current:
+                yield (np.uint64(current) << np.uint64(32)) | np.concatenate(keys), np.concatenate(values)
+                keys, values = [], []
+            current = number
+            keys.append(np.frombuffer(k.as_buffer(), np.uint32).astype(np.uint64))
+            values.append(np.zeros(0, np.uint64) if v is None else np.frombuffer(v.as_buffer(), np.uint64))
+    if keys:
+        yield (np.uint64(current) << np.uint64(32)) | np.concatenate(keys), np.concatenate(values)
+
+
+def frequent_shingles(documents: DataFrame) -> Frequent:
+    """Count every shingle of the corpus. Tasks send them in blocks of 32-bit
     values, one for each range of the hash; the ranges grow with the corpus."""
     bits = max(1, int(documents.count() // DOCUMENTS_PER_RANGE).bit_length())
-    drop = np.uint64(32 - bits)
+    drop = 32 - bits
 
     def blocks(batches):
         for b in batches:
             for start in range(0, b.num_rows, 2000):
                 texts = set(b.column("text").slice(start, 2000).to_pylist())
-                keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *(shingle_set(t) for t in texts)])) >> drop
-                ranges, first = np.unique(keys >> np.uint64(32), return_index=True)
-                parts = np.split((keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), first[1:])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ranges.astype(np.int64)), pa.array([p.tobytes() for p in parts[:len(ranges)]], pa.binary())],
-                    ["range", "values"])
+                yield _range_blocks(np.concatenate([np.zeros(0, np.uint64), *(shingle_set(t) for t in texts)])
+                                    >> np.uint64(drop))
 
     def count(batches):
-        """Ranges arrive one after another; only one is held at a time."""
-        def finished(number, held):
-            values, n = np.unique(np.concatenate(held), return_counts=True)
+        for keys, _ in _whole_ranges(batches):
+            keys, n = np.unique(keys, return_counts=True)
             often = n >= FREQUENT_FROM
-            keys = (np.uint64(number) << np.uint64(32)) | values[often].astype(np.uint64)
-            return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(n[often], pa.int64())],
-                                              ["key", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[often].astype(np.int64)), pa.array(n[often], pa.int64())],
+                                             ["key", "n"])
 
-        current, held = None, []
-        for b in batches:
-            for number, values in zip(b.column("range").to_pylist(), b.column("values")):
-                if held and number != current:
-                    yield finished(current, held)
-                    held = []
-                current = number
-                held.append(np.frombuffer(values.as_buffer(), np.uint32))
-        if held:
-            yield finished(current, held)
-
-    counted = documents.select("text").mapInArrow(blocks, "range long, values binary") \
+    counted = documents.select("text").mapInArrow(blocks, "range long, keys binary") \
         .repartition("range").sortWithinPartitions("range").mapInArrow(count, "key long, n long")
     top = counted.orderBy(F.desc("n"), "key").limit(FREQUENT_MOST).toArrow()
     keys = top.column("key").to_numpy().astype(np.uint64)
     order = np.argsort(keys)
-    return keys[order], top.column("n").to_numpy()[order], int(drop)
+    return Frequent(keys[order], top.column("n").to_numpy()[order], drop)
 
 
-def prefix(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
-    """The shingles of which a similar set must hold at least one: rare ones
-    first, then by rising frequency."""
+def prefix(shingles: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, bytes]:
+    """The shingles of which a similar set must hold at least one, rare ones
+    first, then by rising frequency; and the place of the last in that order."""
     size = len(shingles) - (PART * len(shingles) + WHOLE - 1) // WHOLE + 1
-    keys, counts, drop = frequent
-    if len(keys):
-        own = shingles >> np.uint64(drop)
-        at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-        n = np.where(keys[at] == own, counts[at], 0)
+    if len(frequent.keys):
+        own = shingles >> np.uint64(frequent.drop)
+        at = np.minimum(np.searchsorted(frequent.keys, own), len(frequent.keys) - 1)
+        n = np.where(frequent.keys[at] == own, frequent.counts[at], 0)
         if n.any():
-            return shingles[np.lexsort((shingles, n))[:size]]
-    return shingles[:size]
+            order = np.lexsort((shingles, n))[:size]
+            return shingles[order], _place(n[order[-1]], shingles[order[-1]])
+    return shingles[:size], _place(0, shingles[size - 1])
+
+
+def _place(count: int, shingle: int) -> bytes:
+    return int(count).to_bytes(8, "big") + int(shingle).to_bytes(8, "big")
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -135,62 +163,106 @@ def _digest(values: np.ndarray, size: int) -> bytes:
     return hashlib.blake2b(values.tobytes(), digest_size=16, salt=size.to_bytes(8, "little")).digest()
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """For each row its set's size, digest (`variant`), prefix, sketch and
-    group, the digest of prefix and size."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
+def _group(posted: np.ndarray, size: int) -> int:
+    """Number of the group of sets with this prefix and size. Should two groups
+    ever get one number, their members are compared in vain, nothing else."""
+    return int.from_bytes(_digest(posted, size)[:8], "little", signed=True)
 
+
+def measure(documents: DataFrame, frequent: Broadcast) -> DataFrame:
+    """For each row its set's size, digest (`variant`), group, end of prefix
+    (`last`) and sketch."""
     def run(batches):
         for b in batches:
             for start in range(0, b.num_rows, 500):
                 part, out = b.slice(start, 500), []
                 for text in part.column("text"):
                     s = shingle_set(text.as_py())
-                    p = prefix(s, shared.value) if len(s) else s
-                    out.append((len(s), _digest(s, len(s)), _digest(p, len(s)), p.view(np.int64),
-                                parity_sketch(s).tobytes()))
-                n, variant, group, posted, sketch = zip(*out)
+                    posted, last = prefix(s, frequent.value) if len(s) else (s, None)
+                    out.append((len(s), _digest(s, len(s)), _group(posted, len(s)), last, parity_sketch(s).tobytes()))
+                n, variant, group, last, sketch = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(variant, pa.binary()),
-                     pa.array(group, pa.binary()), pa.array(posted, pa.list_(pa.int64())),
-                     pa.array(sketch, pa.binary())],
-                    ["doc_id", "size", "variant", "group", "prefix", "sketch"])
+                     pa.array(group, pa.int64()), pa.array(last, pa.binary()), pa.array(sketch, pa.binary())],
+                    ["doc_id", "size", "variant", "group", "last", "sketch"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, size long, variant binary, group binary, prefix array<bigint>, sketch binary")
+        run, f"doc_id {kind}, size long, variant binary, group long, last binary, sketch binary")
 
 
-def shared_postings(measured: DataFrame) -> DataFrame:
-    """(posting, group) for every prefix shingle that two or more groups post."""
-    groups = measured.where("size > 0").groupBy("group").agg(F.first("prefix").alias("prefix"))
-    posted = groups.select("group", F.explode("prefix").alias("posting"))
-    return posted.withColumn("n", F.count("*").over(Window.partitionBy("posting"))).where("n > 1") \
-        .select(F.col("posting").cast("string").cast("binary").alias("posting"), "group")
+def shared_postings(documents: DataFrame, frequent: Broadcast) -> DataFrame:
+    """(posting, group, shingles) for the prefix shingles that two or more groups
+    post. Shingles posted by the same groups are one posting, named by the hash of
+    those groups; `shingles` says how many they are."""
+    def post(batches):
+        for b in batches:
+            for start in range(0, b.num_rows, 2000):
+                groups: dict[int, np.ndarray] = {}  # copies post once
+                for text in set(b.column("text").slice(start, 2000).to_pylist()):
+                    s = shingle_set(text)
+                    if len(s):
+                        posted, _ = prefix(s, frequent.value)
+                        groups.setdefault(_group(posted, len(s)), posted)
+                if groups:
+                    keys = np.concatenate(list(groups.values())) >> np.uint64(frequent.value.drop)
+                    numbers = np.repeat(np.array(list(groups), np.int64), [len(p) for p in groups.values()])
+                    yield _range_blocks(keys, numbers.view(np.uint64))
+
+    def meet(batches):
+        for keys, groups in _whole_ranges(batches):
+            order = np.lexsort((groups, keys))
+            keys, groups = keys[order], groups[order]
+            new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])])
+            keys, groups = keys[new], groups[new]
+            _, first, n = np.unique(keys, return_index=True, return_counts=True)
+            names = np.repeat(np.add.reduceat(mix(groups), first), n)
+            pairs, count = np.unique(np.stack([names, groups])[:, np.repeat(n, n) > 1], axis=1, return_counts=True)
+            columns = [*pairs.view(np.int64), count]
+            for start in range(0, len(count), 50_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[start:start + 50_000]) for c in columns],
+                                                 ["posting", "group", "shingles"])
+
+    return documents.select("text").mapInArrow(post, "range long, keys binary, values binary") \
+        .repartition("range").sortWithinPartitions("range") \
+        .mapInArrow(meet, "posting long, group long, shingles long") \
+        .groupBy("posting", "group").agg(F.sum("shingles").alias("shingles"))
 
 
 def _members(postings: DataFrame, variants: DataFrame) -> DataFrame:
     """Postings and groups that hold more than one component, expanded to their
-    variants: (posting, variant, label, size)."""
+    variants: (posting, variant, label, size, most, last,
+    degree)."""
     groups = variants.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     mixed = postings.join(groups, "group").groupBy("posting") \
         .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("posting")
-    keys = postings.join(mixed, "posting").unionByName(
-        groups.where("low <> high").select(F.col("group").alias("posting"), "group"))
-    return cut_lineage(keys.join(variants.select("group", "variant", "label", "size"), "group").drop("group"))
+    own = variants.select("group", "variant", "label", "size", "most", "last", "degree")
+    posted = postings.select("posting", "group").join(mixed, "posting").join(own, "group").drop("group")
+    # Members of one group have the whole prefix in common.
+    inside = groups.where("low <> high").select("group").join(own, "group") \
+        .withColumn("most", F.col("size")).withColumnRenamed("group", "posting")
+    return cut_lineage(posted.unionByName(inside))
 
 
-def _near(a: str, b: str) -> F.Column:
-    """Sizes of similar sets differ by a fifth at most."""
-    return (WHOLE * F.least(a, b) >= PART * F.greatest(a, b))
+def _possible() -> F.Column:
+    """Whether two variants may be similar. Where one prefix ends before the
+    other, its shingles are in both sets only if both post them, so that variant
+    has no more than `most` shingles in common with any other."""
+    common = F.least(F.when(F.col("last") <= F.col("last_b"), F.col("most")).otherwise(F.col("most_b")),
+                     "size", "size_b")
+    return (PART + WHOLE) * common >= PART * (F.col("size") + F.col("size_b"))
 
 
 def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Every member with one centre of its posting, another one each turn."""
+    """Every member with one centre of its posting. The first turn takes the
+    member with the most postings in common with others: the text from which a
+    group of near copies was made. Later turns take any other one."""
+    first = -F.col("degree") if turn == 0 else F.lit(0)
     centre = members.groupBy("posting").agg(F.min_by(
-        F.struct(F.col("variant").alias("b"), F.col("label").alias("label_b"), F.col("size").alias("size_b")),
-        F.struct(F.xxhash64("variant", F.lit(turn)), "variant")).alias("c")).select("posting", "c.*")
-    return members.join(centre, "posting").where((F.col("label") != F.col("label_b")) & _near("size", "size_b")) \
+        F.struct(F.col("variant").alias("b"), F.col("label").alias("label_b"), F.col("size").alias("size_b"),
+                 F.col("most").alias("most_b"), F.col("last").alias("last_b")),
+        F.struct(first, F.xxhash64("variant", F.lit(turn)), "variant")).alias("c")).select("posting", "c.*")
+    return members.join(centre, "posting").where((F.col("label") != F.col("label_b")) & _possible()) \
         .select(F.col("variant").alias("a"), "b")
 
 
@@ -201,9 +273,10 @@ def _cross_pairs(members: DataFrame) -> DataFrame:
         .groupBy("posting").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
     members = members.join(largest, "posting")
     others = members.where("label <> largest").select(
-        "posting", F.col("variant").alias("b"), F.col("label").alias("label_b"), F.col("size").alias("size_b"))
+        "posting", F.col("variant").alias("b"), F.col("label").alias("label_b"), F.col("size").alias("size_b"),
+                 F.col("most").alias("most_b"), F.col("last").alias("last_b"))
     return members.join(others, "posting") \
-        .where((F.col("label") != F.col("label_b")) & _near("size", "size_b")
+        .where((F.col("label") != F.col("label_b")) & _possible()
                & ((F.col("label") == F.col("largest")) | (F.col("variant") < F.col("b")))) \
         .select(F.col("variant").alias("a"), "b")
 
@@ -260,12 +333,16 @@ def _verify(pairs: DataFrame, variants: DataFrame, documents: DataFrame) -> Data
 def link_components(documents: DataFrame) -> DataFrame:
     """One row for each document: doc_id, n_shingles and component_id, the
     smallest id that it reaches by links."""
-    measured = cut_lineage(measure(documents))
-    postings = cut_lineage(shared_postings(measured))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
+    measured = cut_lineage(measure(documents, frequent))
+    postings = cut_lineage(shared_postings(documents, frequent))
     own = measured.where("size > 0").groupBy("variant").agg(
         F.min("doc_id").alias("example"), F.first("group").alias("group"), F.first("size").alias("size"),
-        F.first("sketch").alias("sketch"))
-    own = cut_lineage(own)
+        F.first("last").alias("last"), F.first("sketch").alias("sketch"))
+    degrees = postings.groupBy("group").agg(F.count("*").alias("degree"), F.sum("shingles").alias("shared"))
+    rest = F.floor((PART * F.col("size") + WHOLE - 1) / WHOLE) - 1  # what follows the prefix
+    own = cut_lineage(own.join(degrees, "group", "left").withColumn("degree", F.coalesce("degree", F.lit(0)))
+                      .withColumn("most", rest + F.coalesce("shared", F.lit(0))).drop("shared"))
     variants, links = own.withColumn("label", F.col("variant")), None
     for turn in range(STAR_ROUNDS + 1):
         members = _members(postings, variants)

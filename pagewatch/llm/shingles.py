@@ -23,7 +23,8 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
+def mix(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit hashes."""
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     h = (h ^ (h >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
     return h ^ (h >> np.uint64(33))
@@ -38,7 +39,7 @@ def word_hashes(text: str | None) -> np.ndarray:
         return np.zeros(0, np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    return _mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
 
 
 def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
@@ -50,5 +51,5 @@ def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
         return w
     h = np.full(len(w) - size + 1, size, np.uint64)
     for j in range(size):
-        h = _mix(h * np.uint64(_BASE) + w[j:len(w) - size + 1 + j])
+        h = mix(h * np.uint64(_BASE) + w[j:len(w) - size + 1 + j])
     return np.unique(h)
