@@ -70,7 +70,8 @@ def _ingest(args) -> None:
             "kafka.bootstrap.servers": args.kafka_servers, "subscribe": args.topic})
     else:
         decoded = ingest.decoded_log_stream(spark, args.log)
-    ingest.await_either(ingest.ingest(decoded, args.root, available_now=args.once))
+    wait = ingest.await_all if args.once else ingest.await_either
+    wait(ingest.ingest(decoded, args.root, available_now=args.once))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -23,10 +23,10 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 UTC = _dt.timezone.utc
 
 # A strict instant as the question endpoints accept it: `YYYY-MM-DDTHH:MM:SSZ`.
-STRICT_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+STRICT_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 # An event time as the feed writes it, optionally with a fraction of a second.
-EVENT_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
-ASCII_DIGITS_PATTERN = r"^[0-9]+$"
+EVENT_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
+ASCII_DIGITS_PATTERN = r"^[0-9]+\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1

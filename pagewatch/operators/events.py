@@ -27,13 +27,25 @@ from pagewatch.functions import (
 from pagewatch.model import DECODED_COLUMNS, EVENT_SCHEMA, USED_EVENT_SCHEMA, WINDOW_COLUMNS
 
 
+def _is_one_value(text: Column) -> Column:
+    """Nothing follows the first JSON value: in brackets the text is a list of
+    one, and it ends as an object does."""
+    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & text.rlike(r"}[ \t\r\n]*\z")
+
+
+def _is_object(text: Column) -> Column:
+    """A JSON object by the standard, which allows no single quotes."""
+    return F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull()
+
+
 def is_event_value(value: Column) -> Column:
-    """True when the bytes are valid UTF-8 holding one JSON object."""
+    """True when the bytes are valid UTF-8 holding one complete JSON object."""
     text = payload_text(value)
-    return F.coalesce(F.is_valid_utf8(value) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(value) & _is_one_value(text) & _is_object(text), F.lit(False))
 
 
 CORRUPT = "_corrupt_record"
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 _PARSE_SCHEMA = T.StructType(USED_EVENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
@@ -41,7 +53,8 @@ def _is_event_after_parse(value: Column, parsed: Column) -> Column:
     """The object test, reusing the parse: a parse without a corrupt record
     is an object; only values with one (malformed text, a non-object, or a
     field of the wrong type) are scanned a second time for an object."""
-    ok = parsed.isNotNull() & (parsed[CORRUPT].isNull() | F.json_object_keys(payload_text(value)).isNotNull())
+    text = payload_text(value)
+    ok = parsed.isNotNull() & _is_one_value(text) & (parsed[CORRUPT].isNull() | _is_object(text))
     return F.coalesce(F.is_valid_utf8(value) & ok, F.lit(False))
 
 
@@ -76,8 +89,7 @@ def decode_events(log: DataFrame, dedup: bool = True, keep_raw: bool = False,
     # when a window filter is pushed towards the scan.
     exploded = positioned.select(
         "*",
-        F.explode(F.array(F.from_json(payload_text("value"), _PARSE_SCHEMA,
-                                      {"columnNameOfCorruptRecord": CORRUPT}))).alias("_e"),
+        F.explode(F.array(F.from_json(payload_text("value"), _PARSE_SCHEMA, _JSON_OPTIONS))).alias("_e"),
     )
     parsed = exploded.select("*", _is_event_after_parse(F.col("value"), F.col("_e")).alias("is_event")) \
         .select("*", F.when(F.col("is_event"), F.col("_e")).alias("e"))
@@ -124,7 +136,7 @@ def flatten_events(log: DataFrame, dedup: bool = True) -> DataFrame:
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("log_ts"),
         F.col("value"),
-        F.from_json(payload_text("value"), schema, {"columnNameOfCorruptRecord": CORRUPT}).alias("_e"),
+        F.from_json(payload_text("value"), schema, _JSON_OPTIONS).alias("_e"),
     ).where(_is_event_after_parse(F.col("value"), F.col("_e"))).select(
         "log_partition", "log_offset", "log_ts", F.col("_e").alias("e"))
     meta = [f.name for f in EVENT_SCHEMA["meta"].dataType.fields]

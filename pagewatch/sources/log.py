@@ -47,19 +47,6 @@ def read_log_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return spark.readStream.schema(LOG_SCHEMA).options(**options).format(fmt).load(source)
 
 
-def spread_small_scan(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition a scan by `keys` when it yields fewer splits than the
-    cluster has cores (a small log in one file or row group), so that
-    decoding runs on every core. A large log is left with its natural splits:
-    shuffling raw values would cost more than it saves. Partitioning by the
-    log position also co-locates archive copies, so removing them needs no
-    further shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
 def read_feed(spark: SparkSession, source: str) -> DataFrame:
     """Captured server-sent-event text, one row per line."""
     return spark.read.schema(FEED_SCHEMA).parquet(source)

@@ -10,6 +10,8 @@ restart resumes at the committed position instead of the newest offset.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,13 +36,19 @@ def _start(df: DataFrame, write, checkpoint: str, name: str | None, available_no
     return w.start()
 
 
+def _writer(batch: DataFrame) -> str:
+    """The id of the running query, which its checkpoint keeps over restarts: a
+    new checkpoint is a new writer and cannot replace the batches of an old one."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "stream"
+
+
 def users_ingest(decoded: DataFrame, table_root: str, checkpoint: str, name: str | None = "users_ingest",
                  available_now: bool = False) -> StreamingQuery:
     """Keep the users activity table current from the decoded stream."""
     store = ChangeLogStore(decoded.sparkSession, table_root, "users")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.append(user_activity_rows(batch), batch_id=batch_id)
+        store.append(user_activity_rows(batch), batch_id=batch_id, writer=_writer(batch))
 
     return _start(decoded, write, checkpoint, name, available_now)
 
@@ -51,7 +59,7 @@ def pages_ingest(decoded: DataFrame, table_root: str, checkpoint: str, name: str
     store = ChangeLogStore(decoded.sparkSession, table_root, "pages")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.append(page_records(batch), batch_id=batch_id)
+        store.append(page_records(batch), batch_id=batch_id, writer=_writer(batch))
 
     return _start(decoded, write, checkpoint, name, available_now)
 
@@ -78,20 +86,12 @@ def ingest(decoded: DataFrame, root: str, available_now: bool = False, name: str
     ]
 
 
-def await_either(queries: list[StreamingQuery]) -> None:
-    """Wait on the ingest queries and stop them all as soon as either fails;
-    the failure is raised after every query is stopped. A query that ends
-    without failing (an available-now run that drained its input) leaves the
-    other running until it ends too."""
-    spark = SparkSession.active()
+def _await(queries: list[StreamingQuery], until) -> None:
+    """Wait until `until(queries)`, then stop all of them and raise the failure
+    of any that failed."""
     try:
-        while any(q.isActive for q in queries):
-            try:
-                spark.streams.awaitAnyTermination()
-            finally:
-                spark.streams.resetTerminated()
-            if any(q.exception() is not None for q in queries):
-                break
+        while not until(queries):
+            time.sleep(0.2)
     finally:
         for q in queries:
             if q.isActive:
@@ -102,11 +102,12 @@ def await_either(queries: list[StreamingQuery]) -> None:
             raise err
 
 
+def await_either(queries: list[StreamingQuery]) -> None:
+    """Wait on queries that run on and stop them all as soon as one stops."""
+    _await(queries, lambda qs: not all(q.isActive for q in qs))
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for queries that end on their own (available-now runs)."""
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        err = q.exception()
-        if err is not None:
-            raise err
+    """Wait for queries that end on their own (available-now runs); one that
+    fails stops the others."""
+    _await(queries, lambda qs: not any(q.isActive for q in qs) or any(q.exception() is not None for q in qs))

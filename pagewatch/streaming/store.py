@@ -7,14 +7,14 @@ the greatest version wins. That is an upsert where a null never overwrites a
 stored value, expressed as one aggregate, so:
 
 * writes are appends; a micro-batch written twice (a replay after a failure)
-  lands in the same `batch=<id>` partition and replaces itself;
-* the order of batches does not matter, so batch and streaming writers can
-  share a table;
+  lands in the same partition and replaces itself;
+* every writer numbers its own batches and their order does not matter, so
+  batch jobs and streams, also with new checkpoints, can share a table;
 * compaction folds the rows into one snapshot that keeps every column's
   version, then commits it by appending a commit row; readers switch from
   (old snapshot + changes) to (new snapshot + newer changes) at that commit.
 
-Layout under the table root: `changes/batch=<n>/`, `snapshots/v=<n>/` and
+Layout under the table root: `changes/writer=<w>/batch=<n>/`, `snapshots/v=<n>/` and
 `commits/`.
 """
 
@@ -95,67 +95,65 @@ class ChangeLogStore:
         return f"{self.root}/commits"
 
     # writing
-    def append(self, changes: DataFrame, batch_id: int | None = None, resolved: bool = False) -> int:
-        """Append change rows as one batch; rows of the same batch id replace
-        each other, so replaying a batch is harmless. Rows are resolved per
-        key before writing, which keeps the log small. Returns the batch id."""
+    def append(self, changes: DataFrame, batch_id: int | None = None, resolved: bool = False,
+               writer: str = "batch") -> int:
+        """Append change rows as one batch of `writer`; rows of the same writer
+        and batch id replace each other, so replaying a batch is harmless. Rows
+        are resolved per key before writing, which keeps the log small. Returns
+        the batch id."""
         if batch_id is None:
-            batch_id = self._next_batch_id()
+            batch_id = self._last_batches().get(writer, -1) + 1
         rows = changes if resolved else to_versioned(changes, self.kind)
         rows = resolve_versioned(rows, self.kind)
-        rows.select(*self.schema.names).withColumn("batch", F.lit(batch_id).cast("long")) \
+        rows.select(*self.schema.names) \
+            .withColumns({"writer": F.lit(writer), "batch": F.lit(batch_id).cast("long")}) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch").parquet(self.changes_path)
+            .partitionBy("writer", "batch").parquet(self.changes_path)
         return batch_id
 
-    def _next_batch_id(self) -> int:
-        last = self._max_batch()
-        return 0 if last is None else last + 1
-
-    def _read_changes(self) -> DataFrame | None:
+    def _read_if_there(self, schema: T.StructType | str, path: str) -> DataFrame | None:
         try:
-            schema = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
-            return self.spark.read.schema(schema).parquet(self.changes_path)
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
 
-    def _max_batch(self) -> int | None:
+    def _read_changes(self) -> DataFrame | None:
+        own = [T.StructField("writer", T.StringType()), T.StructField("batch", T.LongType())]
+        return self._read_if_there(T.StructType(self.schema.fields + own), self.changes_path)
+
+    def _last_batches(self) -> dict[str, int]:
+        """Each writer's highest batch id; there are as many rows as writers."""
         changes = self._read_changes()
         if changes is None:
-            return None
-        return changes.agg(F.max("batch")).first()[0]
+            return {}
+        return {r["writer"]: r["last"] for r in changes.groupBy("writer").agg(F.max("batch").alias("last")).collect()}
+
+    def _committed(self) -> tuple[int | None, dict[str, int]]:
+        """The latest snapshot's version and the last batch of each writer in it."""
+        commits = self._read_if_there("v long, writer string, last long", self.commits_path)
+        v = None if commits is None else commits.agg(F.max("v")).first()[0]
+        if v is None:
+            return None, {}
+        return v, {r["writer"]: r["last"] for r in commits.where(F.col("v") == F.lit(v)).collect()}
 
     def committed_version(self) -> int | None:
-        """The batch id the latest committed snapshot includes, if any."""
-        try:
-            commits = self.spark.read.schema("v long").parquet(self.commits_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return commits.agg(F.max("v")).first()[0]
+        """The number of the latest committed snapshot, counted from 1."""
+        return self._committed()[0]
 
     # reading
     def versioned_rows(self) -> DataFrame:
         """The committed snapshot plus every change batch newer than it."""
-        v = self.committed_version()
-        parts = []
-        if v is not None:
-            snap = self.spark.read.schema(T.StructType(self.schema.fields + [T.StructField("v", T.LongType())])) \
-                .parquet(self.snapshots_path).where(F.col("v") == F.lit(v))
-            parts.append(snap.select(*self.schema.names))
+        v, included = self._committed()
+        rows = self.spark.createDataFrame([], self.schema) if v is None else self._snapshot(v)
         changes = self._read_changes()
-        if changes is not None:
-            newer = changes if v is None else changes.where(F.col("batch") > F.lit(v))
-            parts.append(newer.select(*self.schema.names))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return rows
+        if changes is None:
+            return rows
+        for writer, last in included.items():
+            changes = changes.where((F.col("writer") != F.lit(writer)) | (F.col("batch") > F.lit(last)))
+        changes = changes.select(*self.schema.names)
+        return changes if v is None else rows.unionByName(changes)
 
     def read(self) -> DataFrame:
         """The current table: one row per key with its latest values."""
@@ -165,20 +163,18 @@ class ChangeLogStore:
     def compact(self) -> DataFrame:
         """Fold the snapshot and all change batches into a new snapshot, then
         commit it. Returns the compacted rows (values with their versions)."""
-        upto = self._max_batch()
-        if upto is None:
-            return self.spark.createDataFrame([], self.schema)
-        v = self.committed_version()
-        if v is not None and v >= upto:
-            return self._snapshot(v)
-        compacted = resolve_versioned(self.versioned_rows(), self.kind)
-        compacted.select(*self.schema.names).withColumn("v", F.lit(upto).cast("long")) \
+        last = self._last_batches()
+        v, included = self._committed()
+        if last == included:
+            return self.spark.createDataFrame([], self.schema) if v is None else self._snapshot(v)
+        compacted, v = resolve_versioned(self.versioned_rows(), self.kind), (v or 0) + 1
+        compacted.select(*self.schema.names).withColumn("v", F.lit(v).cast("long")) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("v").parquet(self.snapshots_path)
-        # the commit row makes the snapshot visible to readers in one step
-        self.spark.range(1).select(F.lit(upto).cast("long").alias("v")).write.mode("append") \
-            .parquet(self.commits_path)
-        return self._snapshot(upto)
+        # one small file makes the snapshot visible to readers in one step
+        self.spark.createDataFrame([(v, w, n) for w, n in last.items()], "v long, writer string, last long") \
+            .coalesce(1).write.mode("append").parquet(self.commits_path)
+        return self._snapshot(v)
 
     def _snapshot(self, v: int) -> DataFrame:
         snap = self.spark.read.schema(T.StructType(self.schema.fields + [T.StructField("v", T.LongType())])) \
