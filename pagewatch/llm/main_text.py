@@ -97,7 +97,8 @@ def count_tags(html: str) -> tuple[Counter, Counter] | None:
     for tag, _, hidden, in_article in tokens(html):
         if tag:
             labelled |= tag in ARTICLE
-            (inside if in_article and not hidden else outside)[tag] += 1
+            if not hidden:
+                (inside if in_article else outside)[tag] += 1
     return (inside, outside) if labelled else None
 
 
@@ -135,12 +136,22 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return region
 
 
+def _score(token: tuple[str, str, bool, bool], words: int, weights: dict[str, float], unknown: float) -> float:
+    """Within a named article markup costs next to nothing, so that an advert or
+    a list in its middle does not cut it."""
+    tag, _, hidden, in_article = token
+    if in_article and (tag or hidden):
+        return -1e-6
+    if hidden:
+        return -0.1
+    return weights.get(tag, unknown) if tag else words
+
+
 def extract(html: str | None, weights: dict[str, float], unknown: float = -0.05) -> str:
     """The main text: blocks in page order, joined by empty lines."""
     page = list(tokens(html or ""))
     words = [len(t.split()) for _, t, _, _ in page]
-    start, end = best_run([weights.get(tag, unknown) if tag else (-n if hidden else n)
-                           for (tag, _, hidden, _), n in zip(page, words)])
+    start, end = best_run([_score(token, n, weights, unknown) for token, n in zip(page, words)])
     blocks, block = [], []
     for tag, text, hidden, _ in page[start:end]:
         if tag:
