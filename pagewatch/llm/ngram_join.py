@@ -14,8 +14,9 @@ prefixes.
 3. What is left are postings with more than one component: there, all pairs
    from different components are compared.
 
-A pair is compared by a small parity sketch first, which never rejects a
-similar pair, and then by its whole sets.
+A pair is compared by parity sketches first, which never reject a similar pair:
+by one of 512 bits while postings are joined, then by one as long as the sets
+need. What passes is compared by its whole sets.
 
 Defined results: a null or empty text has an empty set and links with nothing;
 fewer than five words are one shingle; rows that repeat an id are documents of
@@ -46,6 +47,8 @@ DOCUMENTS_PER_RANGE = 1000
 # every task gets holds at most so many. It decides the order only, not the result.
 FREQUENT_FROM, FREQUENT_MOST = 8, 1_000_000
 STAR_ROUNDS = 2
+# 64-bit words of the sketch that goes with each member of a posting.
+BRIEF_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -136,10 +139,11 @@ def _place(count: int, shingle: int) -> bytes:
     return int(count).to_bytes(8, "big") + int(shingle).to_bytes(8, "big")
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Bits that say whether an odd number of shingles falls on them, about two
-    for each shingle. Sets that differ in d shingles differ in at most d bits."""
-    bits = max(64, 1 << int(2 * len(shingles) - 1).bit_length())
+def parity_sketch(shingles: np.ndarray, bits: int = 0) -> np.ndarray:
+    """Bits that say whether an odd number of shingles falls on them, by default
+    about two for each shingle. Sets that differ in d shingles differ in at most
+    d bits."""
+    bits = bits or max(64, 1 << int(2 * len(shingles) - 1).bit_length())
     odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool))
 
@@ -171,7 +175,7 @@ def _group(posted: np.ndarray, size: int) -> int:
 
 def measure(documents: DataFrame, frequent: Broadcast) -> DataFrame:
     """For each row its set's size, digest (`variant`), group, end of prefix
-    (`last`) and sketch."""
+    (`last`), sketch and sketch of fixed length (`brief`)."""
     def run(batches):
         for b in batches:
             for start in range(0, b.num_rows, 500):
@@ -179,16 +183,18 @@ def measure(documents: DataFrame, frequent: Broadcast) -> DataFrame:
                 for text in part.column("text"):
                     s = shingle_set(text.as_py())
                     posted, last = prefix(s, frequent.value) if len(s) else (s, None)
-                    out.append((len(s), _digest(s, len(s)), _group(posted, len(s)), last, parity_sketch(s).tobytes()))
-                n, variant, group, last, sketch = zip(*out)
+                    out.append((len(s), _digest(s, len(s)), _group(posted, len(s)), last, parity_sketch(s).tobytes(),
+                                parity_sketch(s, 64 * BRIEF_WORDS).view(np.int64)))
+                n, variant, group, last, sketch, brief = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(n, pa.int64()), pa.array(variant, pa.binary()),
-                     pa.array(group, pa.int64()), pa.array(last, pa.binary()), pa.array(sketch, pa.binary())],
-                    ["doc_id", "size", "variant", "group", "last", "sketch"])
+                     pa.array(group, pa.int64()), pa.array(last, pa.binary()), pa.array(sketch, pa.binary()),
+                     pa.array(brief, pa.list_(pa.int64()))],
+                    ["doc_id", "size", "variant", "group", "last", "sketch", "brief"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, size long, variant binary, group long, last binary, sketch binary")
+        run, f"doc_id {kind}, size long, variant binary, group long, last binary, sketch binary, brief array<long>")
 
 
 def shared_postings(documents: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -231,12 +237,11 @@ def shared_postings(documents: DataFrame, frequent: Broadcast) -> DataFrame:
 
 def _members(postings: DataFrame, variants: DataFrame) -> DataFrame:
     """Postings and groups that hold more than one component, expanded to their
-    variants: (posting, variant, label, size, most, last,
-    degree)."""
+    variants: (posting, variant, label, size, most, last, brief, degree)."""
     groups = variants.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     mixed = postings.join(groups, "group").groupBy("posting") \
         .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("posting")
-    own = variants.select("group", "variant", "label", "size", "most", "last", "degree")
+    own = variants.select("group", "variant", "label", "size", "most", "last", "brief", "degree")
     posted = postings.select("posting", "group").join(mixed, "posting").join(own, "group").drop("group")
     # Members of one group have the whole prefix in common.
     inside = groups.where("low <> high").select("group").join(own, "group") \
@@ -244,13 +249,22 @@ def _members(postings: DataFrame, variants: DataFrame) -> DataFrame:
     return cut_lineage(posted.unionByName(inside))
 
 
+def _other() -> list[F.Column]:
+    """A member's columns as the second one of a pair."""
+    return [F.col("variant").alias("b"),
+            *(F.col(c).alias(f"{c}_b") for c in ("label", "size", "most", "last", "brief"))]
+
+
 def _possible() -> F.Column:
     """Whether two variants may be similar. Where one prefix ends before the
     other, its shingles are in both sets only if both post them, so that variant
-    has no more than `most` shingles in common with any other."""
+    has no more than `most` shingles in common with any other. And their sketches
+    differ in no more bits than similar sets differ in shingles."""
     common = F.least(F.when(F.col("last") <= F.col("last_b"), F.col("most")).otherwise(F.col("most_b")),
                      "size", "size_b")
-    return (PART + WHOLE) * common >= PART * (F.col("size") + F.col("size_b"))
+    both = F.col("size") + F.col("size_b")
+    differ = sum(F.bit_count(F.col("brief")[i].bitwiseXOR(F.col("brief_b")[i])) for i in range(BRIEF_WORDS))
+    return ((PART + WHOLE) * common >= PART * both) & ((PART + WHOLE) * differ <= (WHOLE - PART) * both)
 
 
 def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
@@ -259,8 +273,7 @@ def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
     group of near copies was made. Later turns take any other one."""
     first = -F.col("degree") if turn == 0 else F.lit(0)
     centre = members.groupBy("posting").agg(F.min_by(
-        F.struct(F.col("variant").alias("b"), F.col("label").alias("label_b"), F.col("size").alias("size_b"),
-                 F.col("most").alias("most_b"), F.col("last").alias("last_b")),
+        F.struct(*_other()),
         F.struct(first, F.xxhash64("variant", F.lit(turn)), "variant")).alias("c")).select("posting", "c.*")
     return members.join(centre, "posting").where((F.col("label") != F.col("label_b")) & _possible()) \
         .select(F.col("variant").alias("a"), "b")
@@ -272,9 +285,7 @@ def _cross_pairs(members: DataFrame) -> DataFrame:
     largest = members.groupBy("posting", "label").count() \
         .groupBy("posting").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
     members = members.join(largest, "posting")
-    others = members.where("label <> largest").select(
-        "posting", F.col("variant").alias("b"), F.col("label").alias("label_b"), F.col("size").alias("size_b"),
-                 F.col("most").alias("most_b"), F.col("last").alias("last_b"))
+    others = members.where("label <> largest").select("posting", *_other())
     return members.join(others, "posting") \
         .where((F.col("label") != F.col("label_b")) & _possible()
                & ((F.col("label") == F.col("largest")) | (F.col("variant") < F.col("b")))) \
@@ -338,7 +349,7 @@ def link_components(documents: DataFrame) -> DataFrame:
     postings = cut_lineage(shared_postings(documents, frequent))
     own = measured.where("size > 0").groupBy("variant").agg(
         F.min("doc_id").alias("example"), F.first("group").alias("group"), F.first("size").alias("size"),
-        F.first("last").alias("last"), F.first("sketch").alias("sketch"))
+        F.first("last").alias("last"), F.first("sketch").alias("sketch"), F.first("brief").alias("brief"))
     degrees = postings.groupBy("group").agg(F.count("*").alias("degree"), F.sum("shingles").alias("shared"))
     rest = F.floor((PART * F.col("size") + WHOLE - 1) / WHOLE) - 1  # what follows the prefix
     own = cut_lineage(own.join(degrees, "group", "left").withColumn("degree", F.coalesce("degree", F.lit(0)))
