@@ -46,7 +46,28 @@ def is_event_value(value: Column) -> Column:
 
 CORRUPT = "_corrupt_record"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
-_PARSE_SCHEMA = T.StructType(USED_EVENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+
+
+def _parse_schema(schema: T.StructType) -> T.StructType:
+    """The schema to parse with: text fields are read as variants, which keep the
+    JSON type, as a string field would take the text of any value."""
+    def typed(kind: T.DataType) -> T.DataType:
+        if isinstance(kind, T.StructType):
+            return T.StructType([T.StructField(f.name, typed(f.dataType)) for f in kind.fields])
+        return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+    return T.StructType([*typed(schema).fields, T.StructField(CORRUPT, T.StringType())])
+
+
+def _text(field: str) -> Column:
+    """A field that is a JSON string, else null."""
+    return F.when(F.schema_of_variant(F.col(field)) == "STRING", F.col(field).cast("string"))
+
+
+def _text_or_number(field: str) -> Column:
+    """A JSON string, or the digits of a JSON number, else null."""
+    return F.when(F.schema_of_variant(F.col(field)).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)"),
+                  F.col(field).cast("string"))
 
 
 def _is_event_after_parse(value: Column, parsed: Column) -> Column:
@@ -89,21 +110,21 @@ def decode_events(log: DataFrame, dedup: bool = True, keep_raw: bool = False,
     # when a window filter is pushed towards the scan.
     exploded = positioned.select(
         "*",
-        F.explode(F.array(F.from_json(payload_text("value"), _PARSE_SCHEMA, _JSON_OPTIONS))).alias("_e"),
+        F.explode(F.array(F.from_json(payload_text("value"), _parse_schema(USED_EVENT_SCHEMA), _JSON_OPTIONS))).alias("_e"),
     )
     parsed = exploded.select("*", _is_event_after_parse(F.col("value"), F.col("_e")).alias("is_event")) \
         .select("*", F.when(F.col("is_event"), F.col("_e")).alias("e"))
     cols = [
         "log_partition", "log_offset", "log_ts", "is_event",
-        F.col("e.meta.id").alias("event_id"),
-        parse_event_instant(F.col("e.meta.dt")).alias("dt"),
-        F.col("e.meta.domain").alias("domain"),
-        F.col("e.meta.uri").alias("uri"),
-        F.col("e.page_id").alias("page_id"),
-        F.col("e.page_title").alias("page_title"),
+        _text("e.meta.id").alias("event_id"),
+        parse_event_instant(_text("e.meta.dt")).alias("dt"),
+        _text("e.meta.domain").alias("domain"),
+        _text("e.meta.uri").alias("uri"),
+        _text_or_number("e.page_id").alias("page_id"),
+        _text("e.page_title").alias("page_title"),
         F.col("e.page_namespace").alias("page_namespace"),
         F.col("e.performer.user_id").alias("user_id"),
-        F.col("e.performer.user_text").alias("user_text"),
+        _text("e.performer.user_text").alias("user_text"),
         F.col("e.performer.user_is_bot").alias("user_is_bot"),
     ]
     if keep_raw:
@@ -130,30 +151,34 @@ def flatten_events(log: DataFrame, dedup: bool = True) -> DataFrame:
     `$schema` becomes `schema_uri`, and `event_date` is the UTC date of
     `meta_dt`, the partition column of the stored table.
     """
-    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+    def lifted(field: T.StructField, parent: str = "e") -> Column:
+        path = f"{parent}.`{field.name}`"
+        if not isinstance(field.dataType, T.StringType):
+            return F.col(path)
+        return _text_or_number(path) if field.name in ("page_id", "rev_id") else _text(path)
+
     parsed = log.select(
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("log_ts"),
         F.col("value"),
-        F.from_json(payload_text("value"), schema, _JSON_OPTIONS).alias("_e"),
+        F.from_json(payload_text("value"), _parse_schema(EVENT_SCHEMA), _JSON_OPTIONS).alias("_e"),
     ).where(_is_event_after_parse(F.col("value"), F.col("_e"))).select(
         "log_partition", "log_offset", "log_ts", F.col("_e").alias("e"))
-    meta = [f.name for f in EVENT_SCHEMA["meta"].dataType.fields]
-    perf = [f.name for f in EVENT_SCHEMA["performer"].dataType.fields]
-    cols: list[Column | str] = ["log_partition", "log_offset", "log_ts", F.col("e.`$schema`").alias("schema_uri")]
-    for name in meta:
-        c = F.col(f"e.meta.{name}")
-        cols.append((parse_event_instant(c) if name == "dt" else c).alias(f"meta_{name}"))
+    cols: list[Column | str] = ["log_partition", "log_offset", "log_ts", lifted(EVENT_SCHEMA["$schema"]).alias("schema_uri")]
+    for field in EVENT_SCHEMA["meta"].dataType.fields:
+        c = lifted(field, "e.meta")
+        cols.append((parse_event_instant(c) if field.name == "dt" else c).alias(f"meta_{field.name}"))
     for field in EVENT_SCHEMA.fields:
         if field.name in ("$schema", "meta", "performer", "page_is_redirect", "comment", "parsedcomment"):
             continue
-        cols.append(F.col(f"e.{field.name}").alias(field.name))
-    for name in perf:
-        c = F.col(f"e.performer.{name}")
-        cols.append((parse_event_instant(c) if name == "user_registration_dt" else c).alias(f"performer_{name}"))
+        cols.append(lifted(field).alias(field.name))
+    for field in EVENT_SCHEMA["performer"].dataType.fields:
+        c = lifted(field, "e.performer")
+        cols.append((parse_event_instant(c) if field.name == "user_registration_dt" else c)
+                    .alias(f"performer_{field.name}"))
     for name in ("page_is_redirect", "comment", "parsedcomment"):
-        cols.append(F.col(f"e.{name}").alias(name))
+        cols.append(lifted(EVENT_SCHEMA[name]).alias(name))
     flat = parsed.select(*cols).withColumn("event_date", utc_date("meta_dt"))
     if dedup:
         flat = flat.dropDuplicates(["log_partition", "log_offset", "log_ts"])

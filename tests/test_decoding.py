@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from rows import event, log_frame
 
-from pagewatch.operators.events import decode_events, page_records, user_activity_rows
+from pagewatch.operators.events import decode_events, flatten_events, page_records, user_activity_rows
 from pagewatch.operators.quality import encode_events, log_validation, sse_payloads
 
 
@@ -43,6 +43,21 @@ def test_field_types(spark):
     assert out[3]["dt"] is None
 
 
+def test_text_fields_of_another_json_type_are_null(spark):
+    # made-up events with numbers, objects and booleans where text belongs
+    out = decoded(spark, [
+        event(dt_=5, domain=123, title={"a": 1}, page_id=True, user_text=["x"], uri=1.5, event_id=False),
+        event(domain=' "a"\t\u00e9 ', title="123", page_id=12345678901234567890, user_text="", uri="true"),
+    ])
+    assert out[0]["is_event"] and out[1]["is_event"]
+    fields = ("dt", "domain", "page_title", "page_id", "user_text", "uri", "event_id")
+    assert [out[0][f] for f in fields] == [None] * 7
+    assert [out[1][f] for f in fields] == [None, ' "a"\t\u00e9 ', "123", "12345678901234567890", "", "true", None]
+    table = flatten_events(log_frame(spark, [(0, 0, "2026-03-02 00:00:00", event(domain=123, title="t", comment=4))]))
+    row = table.first()
+    assert (row["meta_domain"], row["page_title"], row["comment"]) == (None, "t", None)
+
+
 def test_archive_copies_count_once_but_redeliveries_stay(spark):
     v = event(dt_="2026-03-02T00:05:11Z", domain="a.example", page_id=1)
     log = log_frame(spark, [(0, 1, "2026-03-02 00:05:12", v), (0, 1, "2026-03-02 00:05:12", v),
