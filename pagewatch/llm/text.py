@@ -11,6 +11,7 @@ from pagewatch.session import checkpoint_root
 # A word is a run of characters other than the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,9 +35,17 @@ def fresh_name(df: DataFrame, stem: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and go on
     from the files, so that later steps neither recompute it nor depend on
-    the executors that made it."""
+    the executors that made it. The shuffle files behind it go once it is
+    written: a loop of many steps needs no more disk than its largest one."""
+    conf = df.sparkSession.conf
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        last_use = df.select("*")  # takes the setting with it
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+    return last_use.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
