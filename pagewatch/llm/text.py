@@ -3,6 +3,9 @@ read and names for helper columns."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +35,25 @@ def fresh_name(df: DataFrame, stem: str) -> str:
     return name
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the time of a `with` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and go on
     from the files, so that later steps neither recompute it nor depend on
     the executors that made it. The shuffle files behind it go once it is
     written: a loop of many steps needs no more disk than its largest one."""
-    conf = df.sparkSession.conf
     checkpoint_root(df.sparkSession)
-    before = conf.get(FREE_SHUFFLES)
-    conf.set(FREE_SHUFFLES, "true")
-    try:
+    with setting(df.sparkSession, FREE_SHUFFLES, "true"):
         last_use = df.select("*")  # takes the setting with it
-    finally:
-        conf.set(FREE_SHUFFLES, before)
     return last_use.checkpoint(eager=True)
 
 

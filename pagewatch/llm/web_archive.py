@@ -34,10 +34,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewatch.llm.text import cut_lineage
+from pagewatch.llm.text import cut_lineage, setting
 
 MAGIC = b"\x1f\x8b\x08"
 RECORD_ID = "urn:page:"
+BATCH_BYTES = 4 << 20
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -97,7 +98,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "size": pa.array([size], pa.int64())})
 
-    return cut_lineage(pages.mapInArrow(run, "path string, size long"))
+    # Whole pages go to Python in batches of a few megabytes, however long they are.
+    with setting(pages.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        return cut_lineage(pages.mapInArrow(run, "path string, size long"))
 
 
 def _members(path: str, start: int, end: int, chunk: int = 1 << 20) -> Iterator[bytes]:
@@ -177,7 +180,7 @@ def read_archives(files: DataFrame, range_bytes: int = 16 << 20) -> DataFrame:
                         "record_type": h["WARC-Type"], "refers_to": _page_id(h.get("WARC-Refers-To")),
                         "html": r["payload"].decode("utf-8", "replace") if stored else None})
                     size += len(data)
-                    if size > 8 << 20:
+                    if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(held, _RECORDS)
                         held, size = [], 0
                 if held:
