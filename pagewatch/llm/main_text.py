@@ -3,10 +3,12 @@
 A page is read as a run of tokens. Words score positive and tags negative; the
 contiguous run with the highest sum is the content region, found in one linear
 scan. Tag weights come from labelled pages, those whose markup names its
-article: a tag costs the more, the more often it stands outside the article.
-Words inside elements that never belong to the text (menus, headers, footers,
-sidebars, notices, adverts, forms, comments, scripts) count as markup: they
-score negative, and they are left out where they lie within the region.
+article: a tag costs the more, the more often it stands outside the article,
+hidden elements included, so that the links and list items of labelled menus
+teach what a menu without a telling name looks like. Words inside elements that never belong to the text (menus, headers, footers, sidebars,
+notices, adverts, forms, comments, scripts; known by fixed lists of element and
+class names) count as markup: they score negative, and they are left out where
+they lie within the region.
 
 Defined results: a null or empty page, or one without words, gives an empty
 text; repeated rows give equal texts; without labelled pages every tag has the
@@ -92,16 +94,29 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
 
 def count_tags(html: str) -> tuple[Counter, Counter] | None:
     """How often each tag stands inside and outside the article of a labelled
-    page; None if the page does not name its article."""
+    page; None if the page does not name its article. Hidden elements count
+    outside the article, where they are the menus and footers to learn from, but
+    not within it."""
     inside, outside, labelled = Counter(), Counter(), False
     for tag, _, hidden, in_article in tokens(html):
         if tag:
             labelled |= tag in ARTICLE
-            if not hidden:
-                (inside if in_article else outside)[tag] += 1
+            if not in_article:
+                outside[tag] += 1
+            elif not hidden:
+                inside[tag] += 1
     return (inside, outside) if labelled else None
 
 
+def weigh(inside: dict[str, int], outside: dict[str, int], least: float = 0.01) -> dict[str, float]:
+    """Each tag's weight: minus the logarithm of its share of the tags outside
+    the articles over its share inside. `least` is added to both shares, so that
+    weights do not grow with the number of pages."""
+    n_in, n_out = max(1, sum(inside.values())), max(1, sum(outside.values()))
+    return {t: -max(0.01, log((outside.get(t, 0) / n_out + least) / (inside.get(t, 0) / n_in + least)))
+            for t in inside.keys() | outside.keys()}
+
+
 def tag_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
     """Learn each tag's weight from at most `sample` labelled pages."""
     rows = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")) \
@@ -120,7 +135,8 @@ def tag_weights(pages: DataFrame, sample: int = 2000) -> dict[str, float]:
 
     counts = rows.mapInArrow(run, "tag string, i long, o long").groupBy("tag") \
         .agg(F.sum("i").alias("i"), F.sum("o").alias("o")).orderBy(F.desc(F.col("i") + F.col("o"))).limit(1000)
-    return {r["tag"]: -max(0.01, log((r["o"] + 1) / (r["i"] + 1))) for r in counts.collect()}
+    found = counts.collect()
+    return weigh({r["tag"]: r["i"] for r in found}, {r["tag"]: r["o"] for r in found})
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:

@@ -48,6 +48,24 @@ def test_main_text(spark):
     assert main_text.best_run([-1, 2, -1, 3, -5, 3]) == (1, 4) and main_text.best_run([-1.0]) == (0, 0)
 
 
+def test_menus_without_a_listed_name_are_left_out(spark):
+    # Invented pages: weights are learned from the first alone, which marks its menu by an element of that name.
+    items = "".join(f"<li><a href=/{i}>Topic{i}</a></li>" for i in range(9))
+    text = "<p>" + "Some words of text. " * 5 + "</p>"
+    links = "<div class=more>" + "".join(f"<a href=/{i}>Read part {i}</a>" for i in range(9)) + "</div>"
+    divs = "".join(f"<div>Short paragraph number {i} stays here</div>" for i in range(4))
+    pages = {1: f"<body><nav><ul>{items}</ul></nav><article>{text}</article><footer><div>End</div></footer></body>",
+             2: f"<body><ul class=topnav>{items}</ul>{text}{text}{links}</body>",
+             3: f"<body><ul class=topnav>{items}</ul><article>{text}{text}</article>{links}</body>",
+             4: f"<body><ul class=topnav>{items}</ul>{divs}</body>"}
+    df = spark.createDataFrame([(i, "u", h) for i, h in pages.items()], "page_id long, url string, html string")
+    weights = main_text.tag_weights(df.where("page_id = 1"))
+    out = {r.page_id: r.text for r in main_text.main_texts(df, weights).collect()}
+    one = ("Some words of text. " * 5).strip()
+    assert out[1] == one and out[2] == out[3] == f"{one}\n\n{one}"
+    assert out[4].split("\n\n") == [f"Short paragraph number {i} stays here" for i in range(4)]
+
+
 def test_archives_round_trip_over_small_ranges(spark, tmp_path):
     r = random.Random(5)
     pages = [(i, f"http://x.example/{i} é", "".join(chr(r.randrange(32, 900)) for _ in range(r.randrange(3000))))
