@@ -3,12 +3,12 @@
 Detected entities (e-mail and IP addresses, phone and card numbers, keys and
 passwords, names after a form of address) get keyed replacements. The same
 entity gets the same surrogate everywhere, so references between documents
-survive; different entities get different ones. Numbers and addresses are
-permuted within their own format by a keyed Feistel network, which cannot
-collide. Names, mailboxes and secrets are drawn from a keyed hash, and a check
-over the whole corpus redraws them with another salt should two ever meet.
-Names keep their script and the gender of the form of address; card numbers
-keep their check digit.
+survive; different entities get different ones. Every kind is permuted within
+its own format by a keyed Feistel network, so two surrogates cannot meet,
+however many entities there are. Names become syllables, at least six and at
+least one for each letter; they keep their script and the gender of the form of
+address. Secrets and mailboxes keep their punctuation, card numbers their check
+digit.
 
 Everything is built from SQL functions. Defined results: a null text stays
 null; a text without entities is unchanged; `n_chars`, where the table has it,
@@ -43,6 +43,13 @@ ENTITY = "|".join(PATTERNS.values())
 
 CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бдзклмнпрствгж", "greek": "βγδζκλμνπρστφχ"}
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу", "greek": "αειου"}
+# Characters of a name that take one syllable each; any other takes four.
+LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz'’-äöüßáéíóúñàèìòùâêîôûçãõåøæëïýčšžćłńőű",
+           "cyrillic": "абвгдеёжзийклмнопрстуфхцчшщъыьэюяіїєґў'’-",
+           "greek": "αβγδεζηθικλμνξοπρσςτυφχψωάέήίόύώϊϋΐΰ'’-"}
+# Ranges of letters and digits that are replaced within their range.
+RANGES = ["09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āſ", "ΑΡ", "ΣΩ", "αω", "АЯ", "ая", "את", "ءغ", "في", "अह", "กฮ", "ぁゖ",
+          "ァヺ", "一鿿", "가힣"]
 
 
 class Keyed:
@@ -76,6 +83,23 @@ class Keyed:
                           F.substring(digits, p + 1, n).cast("long").alias("right"))
         return F.when(n < 2, digits).otherwise(let(halves, rounds))
 
+    def permute_symbols(self, symbols: Column) -> Column:
+        """A permutation of the arrays that agree in `low` and `size`: each
+        symbol's `code`, below its `size`, changes; every second symbol takes
+        turns in adding keyed numbers that depend on the others."""
+        def turn(i: int):
+            def moved(s: Column) -> Column:
+                others = F.array_join(F.transform(s, lambda x, at: (
+                    x["low"] + F.when(at % 2 == i % 2, 0).otherwise(x["code"])).cast("string")), ",")
+                return let(self.hex(f"symbols{i}", others), lambda h: F.transform(s, lambda x, at: F.when(
+                    at % 2 == i % 2, x.withField("code", (x["code"] + self.number(
+                        "symbol", F.concat_ws("/", h, at), x["size"])) % x["size"])).otherwise(x)))
+            return moved
+
+        for i in range(4):
+            symbols = let(symbols, turn(i))
+        return symbols
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"[^0-9]", "")
@@ -128,43 +152,77 @@ def _ip(value: Column, k: Keyed) -> Column:
     return let(F.split(value, r"\."), rounds)
 
 
-def _letters(value: Column, k: Keyed, use: str, least: int = 0) -> Column:
-    """Letters and digits drawn anew within their class, the rest kept; hex
-    strings stay hex. At least `least` characters, so that draws do not meet."""
-    def made(h: Column) -> Column:
-        draw = lambda i: F.conv(F.substring(h, ((i * 2) % 126 + 1).cast("int"), F.lit(2)), 16, 10).cast("int")
-        pick = lambda chars, i: F.substring(F.lit(chars), draw(i) % len(chars) + 1, F.lit(1))
-        padded = F.rpad(value, F.greatest(F.length(value), F.lit(least)), "a0")
-        return let(padded, lambda v: F.array_join(F.transform(F.sequence(F.lit(1), F.length(v)), lambda i: let(
-            F.substring(v, i, F.lit(1)),
-            lambda c: F.when(c.rlike("[0-9]"), pick("0123456789", i))
-            .when(value.rlike("^[0-9a-f]+$"), pick("abcdef", i))
-            .when(c.rlike(r"\p{Ll}"), pick("abcdefghijklmnopqrstuvwxyz", i))
-            .when(c.rlike(r"\p{Lu}"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i)).otherwise(c))), ""))
+def _symbol(at: Column, low: Column, size: Column, code: Column) -> Column:
+    return F.struct(at.cast("long").alias("at"), low.cast("long").alias("low"), size.cast("long").alias("size"),
+                    code.cast("long").alias("code"))
+
+
+def _characters(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0))
+
 
-    return let(F.concat(k.hex(use, value), k.hex(f"{use}+", value)), made)
+def _letters(value: Column, k: Keyed) -> Column:
+    """Letters and digits permuted within their ranges, the rest kept. Up to the
+    first character that no hex string has, a to f and g to z are ranges of their
+    own: hex strings stay hex, and no other string becomes one."""
+    hex_part = F.length(F.regexp_extract(value, "^[0-9a-f]*", 0))
+
+    def symbol(c: Column, at: Column) -> Column:
+        n = F.ascii(c)
+        part = lambda low, high: _symbol(at, F.lit(ord(low)), F.lit(ord(high) - ord(low) + 1), n - ord(low))
+        found = F.when((at <= hex_part) & n.between(ord("a"), ord("f")), part("a", "f")) \
+            .when((at <= hex_part) & n.between(ord("g"), ord("z")), part("g", "z"))
+        for low, high in RANGES:
+            found = found.when(n.between(ord(low), ord(high)), part(low, high))
+        return found.otherwise(_symbol(at, n, F.lit(1), F.lit(0)))
+
+    def made(s: Column) -> Column:
+        drawn = k.permute_symbols(F.filter(s, lambda x: x["size"] > 1))
+        whole = F.array_sort(F.concat(drawn, F.filter(s, lambda x: x["size"] == 1)))
+        code = lambda x: F.lpad(F.hex(x["low"] + x["code"]), 8, "0")
+        return F.decode(F.unhex(F.array_join(F.transform(whole, code), "")), "UTF-32")
+
+    return let(F.transform(_characters(value), symbol), made)
 
 
 def _name(value: Column, kind: Column, k: Keyed) -> Column:
-    """A name of drawn syllables in the script of `value`; given names end by gender."""
-    def in_script(script: str) -> Column:
-        pairs = [c + v for c in CONSONANTS[script] for v in VOWELS[script]]
-        syllables = F.array(*[F.lit(p) for p in pairs])
-        end = F.when(kind == "woman", VOWELS[script][0]).when(kind == "man", CONSONANTS[script][7]).otherwise("")
-        return F.initcap(F.concat(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda i: F.get(
-            syllables, k.number("name", F.concat_ws("/", kind, i, value), F.lit(len(pairs))).cast("int"))), ""), end))
+    """A name of syllables in the script of `value`; given names end by gender,
+    and a name in capitals stays so."""
+    in_capitals = (F.upper(value) == value) & (F.upper(F.lower(value)) == value)
+    written = F.when(in_capitals, F.concat(F.substring(value, 1, 1), F.lower(F.substring(value, F.lit(2), F.length(value))))) \
+        .otherwise(value)
 
-    return F.when(value.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")) \
+    def in_script(script: str) -> Column:
+        syllables = [c + v for c in CONSONANTS[script] for v in VOWELS[script]]
+        base, small = len(syllables), LETTERS[script]
+        first = "".join(c.upper() if len(c.upper()) == 1 else c for c in small)
+        escape, end = F.lit(base - 2), F.lit(base - 1)
+
+        def codes(c: Column, at: Column) -> Column:
+            n = F.ascii(c)
+            return let(F.when(at == 0, F.instr(F.lit(first), c)).otherwise(F.instr(F.lit(small), c)), lambda place: F.when(
+                place > 0, F.array(place - 1)).otherwise(F.array(
+                    escape, F.floor(n / base ** 2).cast("int"), F.floor(n / base).cast("int") % base, n % base)))
+
+        def made(c: Column) -> Column:
+            padded = F.concat(c, F.array_repeat(end, F.greatest(F.lit(0), 6 - F.size(c))))
+            drawn = k.permute_symbols(F.transform(padded, lambda x, at: _symbol(at, F.lit(0), F.lit(base), x)))
+            return F.array_join(F.transform(drawn, lambda x: F.get(
+                F.array(*[F.lit(p) for p in syllables]), x["code"].cast("int"))), "")
+
+        gender = F.when(kind == "woman", VOWELS[script][0]).when(kind == "man", CONSONANTS[script][7]).otherwise("")
+        return F.initcap(F.concat(let(F.flatten(F.transform(_characters(written), codes)), made), gender))
+
+    name = F.when(value.rlike(r"\p{IsCyrillic}"), in_script("cyrillic")) \
         .when(value.rlike(r"\p{IsGreek}"), in_script("greek")).otherwise(in_script("latin"))
+    return let(name, lambda n: F.when(in_capitals, F.upper(n)).otherwise(n))
 
 
-def surrogate(kind: Column, value: Column, key: str, salt: int) -> Column:
+def surrogate(kind: Column, value: Column, key: str, salt: int = 0) -> Column:
     k = Keyed(key, salt)
-    mailbox = F.substring_index(value, "@", 1)
-    return F.when(kind == "email", F.concat(_letters(mailbox, k, "mailbox"), F.lit("@mail-"),
-                                            F.substring(k.hex("host", value), 1, 12), F.lit(".example"))) \
+    return F.when(kind == "email", F.concat(_letters(value, k), F.lit(".example"))) \
         .when(kind == "ip", _ip(value, k)).when(kind == "phone", _phone(value, k)) \
-        .when(kind == "card", _card(value, k)).when(kind == "secret", _letters(value, k, "secret", 16)) \
+        .when(kind == "card", _card(value, k)).when(kind == "secret", _letters(value, k)) \
         .otherwise(_name(value, kind, k))
 
 
@@ -202,26 +260,8 @@ def find_entities(text: Column) -> Column:
     return F.transform(F.coalesce(matches, F.array().cast("array<string>")), _entity)
 
 
-def choose_salt(documents: DataFrame, key: str, tries: int = 8) -> int:
-    """The first salt under which no two different entities of the corpus get
-    the same surrogate."""
-    entities = documents.select(F.explode(find_entities(F.col("text"))).alias("e")) \
-        .select(F.explode("e.parts").alias("part")).select("part.kind", "part.value") \
-        .withColumn("value", F.when(F.col("kind").isin("phone", "card"), _digits(F.col("value")))
-                    .otherwise(F.col("value"))).distinct().persist()
-    try:
-        for salt in range(tries):
-            drawn = entities.select("kind", surrogate(F.col("kind"), F.col("value"), key, salt).alias("s"))
-            if drawn.groupBy("kind", "s").count().where("count > 1").isEmpty():
-                return salt
-    finally:
-        entities.unpersist()
-    raise ValueError(f"surrogates still collide after {tries} draws")
-
-
-def replace_entities(documents: DataFrame, key: str, salt: int | None = None) -> DataFrame:
+def replace_entities(documents: DataFrame, key: str, salt: int = 0) -> DataFrame:
     """`documents` with surrogates in `text`, and `n_chars` to match."""
-    salt = choose_salt(documents, key) if salt is None else salt
     found, old = fresh_name(documents, "found"), F.col("text")
     made = F.transform(F.col(found), lambda e: F.concat(e["lead"], F.array_join(F.transform(
         e["parts"], lambda p: surrogate(p["kind"], p["value"], key, salt)), " ")))
