@@ -1,7 +1,8 @@
 """Replace personal data by surrogates of the same type and format.
 
 Detected entities (e-mail and IP addresses, phone and card numbers, keys and
-passwords, names after a form of address) get keyed replacements. The same
+passwords, names after a form of address and wherever else they stand in the
+same text) get keyed replacements. The same
 entity gets the same surrogate everywhere, so references between documents
 survive; different entities get different ones. Every kind is permuted within
 its own format by a keyed Feistel network, so two surrogates cannot meet,
@@ -24,15 +25,20 @@ from pagewatch.llm.text import fresh_name, let
 
 MEN = r"Mr|Sir|Herr|Señor|Sr|Monsieur|господин"
 WOMEN = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|госпожа"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+# A name ends before a possessive 's.
+_NAME = r"\p{Lu}(?:\p{L}++(?:['’-]\p{L}{2,}+)*+|(?:['’-]\p{L}{2,}+)++)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+# What names a secret, up to its value: the word may be part of a longer key (`aws_secret_access_key`, `accessToken2`)
+# in quotes.
+_LABEL = r"(?i:passw(?:or)?d|pwd|token|secret|api[_-]?key)(?:(?:[0-9_.-]|(?<=[a-z])(?=[A-Z]))[A-Za-z0-9_.-]*+)?" \
+         r"[\"']?[ ]*+[=:][ ]*+"
 
 # One pattern for each kind, in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])",
-    "secret": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
-              r"|(?i:passw(?:or)?d|pwd|token|secret|api[_-]?key)[ ]?[=:][ ]?[\"']?[^\s\"']{6,})",
+    "secret": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
+              rf"|{_LABEL}(?:\"[^\"\n]{{6,}}+(?=\")|'[^'\n]{{6,}}+(?=')|[\"']?[^\s\"']{{6,}})",
     "phone": r"(?<![0-9A-Za-z+])(?:\+?[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
              r"|(?<![0-9A-Za-z])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9])"
              r"|(?<![0-9A-Za-z+.-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
@@ -189,8 +195,8 @@ def _name(value: Column, kind: Column, k: Keyed) -> Column:
     """A name of syllables in the script of `value`; given names end by gender,
     and a name in capitals stays so."""
     in_capitals = (F.upper(value) == value) & (F.upper(F.lower(value)) == value)
-    written = F.when(in_capitals, F.concat(F.substring(value, 1, 1), F.lower(F.substring(value, F.lit(2), F.length(value))))) \
-        .otherwise(value)
+    rest = F.substring(value, F.lit(2), F.length(value))
+    written = F.when(in_capitals, F.concat(F.substring(value, 1, 1), F.lower(rest))).otherwise(value)
 
     def in_script(script: str) -> Column:
         syllables = [c + v for c in CONSONANTS[script] for v in VOWELS[script]]
@@ -231,7 +237,7 @@ def _entity(match: Column) -> Column:
     `parts` with kind and value, joined by a space."""
     whole = lambda kind, value: F.array(F.struct(F.lit(kind).alias("kind"), value.alias("value")))
     plain = lambda kind: F.struct(F.lit("").alias("lead"), whole(kind, match).alias("parts"))
-    label = F.regexp_extract(match, r"^(?i:[a-z_-]+[ ]?[=:][ ]?[\"']?|AKIA)", 0)
+    label = F.regexp_extract(match, rf"^(?:{_LABEL}[\"']?|AKIA)", 0)
     title = F.regexp_extract(match, r"^\S+ ", 0)
     gender = F.when(title.rlike(rf"^(?:{MEN})\.? $"), "man").otherwise("woman")
     names = F.split(F.substring(match, F.length(title) + 1, F.length(match)), " ")
@@ -239,7 +245,7 @@ def _entity(match: Column) -> Column:
         F.when((i == 0) & (F.size(names) == 2), gender).otherwise("surname").alias("kind"), n.alias("value")))
     is_a = lambda kind: match.rlike(f"^(?:{PATTERNS[kind]})$")
     return F.when(is_a("email"), plain("email")).when(is_a("ip"), plain("ip")) \
-        .when(is_a("secret"), F.struct(label.alias("lead"), whole(
+        .when(label != "", F.struct(label.alias("lead"), whole(
             "secret", F.substring(match, F.length(label) + 1, F.length(match))).alias("parts"))) \
         .when(is_a("phone"), plain("phone")).when(is_a("card"), plain("card")) \
         .otherwise(F.struct(title.alias("lead"), parts.alias("parts")))
@@ -260,15 +266,34 @@ def find_entities(text: Column) -> Column:
     return F.transform(F.coalesce(matches, F.array().cast("array<string>")), _entity)
 
 
+def _replace_mentions(text: Column, names: Column) -> Column:
+    """`text` with each whole word among `names` (pairs of value and surrogate) replaced."""
+    values = F.transform(names, lambda n: n["value"])
+    longest_first = F.transform(F.array_sort(F.transform(values, lambda v: F.struct(-F.length(v), v.alias("v")))),
+                                lambda x: x["v"])
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(longest_first, "|"), F.lit(r")(?!\p{L})"))
+    made = lambda p: F.transform(F.regexp_extract_all(text, p, F.lit(0)), lambda v: F.get(
+        names, (F.array_position(values, v) - 1).cast("int"))["made"])
+    replaced = let(pattern, lambda p: F.array_join(F.zip_with(
+        F.split(text, p), made(p), lambda piece, s: F.concat(piece, F.coalesce(s, F.lit("")))), ""))
+    return F.when(F.size(names) > 0, replaced).otherwise(text)
+
+
 def replace_entities(documents: DataFrame, key: str, salt: int = 0) -> DataFrame:
     """`documents` with surrogates in `text`, and `n_chars` to match."""
     found, old = fresh_name(documents, "found"), F.col("text")
+    drawn = F.transform(find_entities(old), lambda e: F.struct(e["lead"], F.transform(e["parts"], lambda p: F.struct(
+        p["kind"], p["value"], surrogate(p["kind"], p["value"], key, salt).alias("made"))).alias("parts")))
     made = F.transform(F.col(found), lambda e: F.concat(e["lead"], F.array_join(F.transform(
-        e["parts"], lambda p: surrogate(p["kind"], p["value"], key, salt)), " ")))
-    text = F.when(F.size(found) > 0, F.array_join(F.zip_with(
-        F.split(old, f"(?:{ENTITY})"), made, lambda piece, s: F.concat(piece, F.coalesce(s, F.lit("")))), "")) \
+        e["parts"], lambda p: p["made"]), " ")))
+    # A name seen as given name and as surname keeps one surrogate outside its forms of address.
+    parts = F.filter(F.flatten(F.transform(F.col(found), lambda e: e["parts"])),
+                     lambda p: p["kind"].isin("man", "woman", "surname"))
+    text = F.when(F.size(found) > 0, let(F.array_distinct(parts), lambda names: F.array_join(F.zip_with(
+        F.split(old, f"(?:{ENTITY})"), made,
+        lambda piece, s: F.concat(_replace_mentions(piece, names), F.coalesce(s, F.lit("")))), ""))) \
         .otherwise(old)
-    out = documents.withColumn(found, find_entities(old)).withColumn("text", text)
+    out = documents.withColumn(found, drawn).withColumn("text", text)
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return out.drop(found)
