@@ -342,8 +342,9 @@ def _verify(pairs: DataFrame, variants: DataFrame, documents: DataFrame) -> Data
 
 
 def link_components(documents: DataFrame) -> DataFrame:
-    """One row for each document: doc_id, n_shingles and component_id, the
-    smallest id that it reaches by links."""
+    """One row for each document: doc_id, n_shingles, component_id, the smallest
+    id that it reaches by links, the digest of its set (`variant`) and the one
+    that names its component (`label`; null for a text without words)."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
     measured = cut_lineage(measure(documents, frequent))
     postings = cut_lineage(shared_postings(documents, frequent))
@@ -366,20 +367,23 @@ def link_components(documents: DataFrame) -> DataFrame:
     labels = links.select(F.col("a").alias("variant"), F.col("b").alias("label"))
     smallest = own.join(labels, "variant", "left").withColumn("label", F.coalesce("label", "variant"))
     least = smallest.groupBy("label").agg(F.min("example").alias("component_id"))
-    named = smallest.join(least, "label").select("variant", "component_id")
+    named = smallest.join(least, "label").select("variant", "component_id", "label")
     return measured.select("doc_id", "size", "variant").join(named, "variant", "left") \
         .select("doc_id", F.col("size").alias("n_shingles"),
                 F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-                "variant")
+                "variant", "label")
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The rows of `documents` without near copies: of each component the
-    document with the smallest id, once. Of documents without an id, those with
-    equal sets count as copies."""
+    document with the smallest id, once; a document without an id only where none
+    has one. Different texts under one id are documents of their own. Texts
+    without words are copies only under the same id."""
     linked = cut_lineage(link_components(documents))
     rows = linked.groupBy("doc_id").agg(F.count("*").alias("rows"))
-    kept = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "variant").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "variant")).alias("first")
+    kept = linked.where("label is not null").groupBy("label").agg(first).select("first.doc_id", "first.variant") \
+        .unionByName(linked.where("label is null").select("doc_id", "variant").distinct())
     single = rows.where("rows = 1 and doc_id is not null").join(kept, "doc_id").select("doc_id")
     # Ids on several rows need the text itself to tell which row is meant.
     several = rows.where("rows > 1 or doc_id is null").select(F.col("doc_id").alias("several"))
@@ -394,7 +398,6 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     chosen = kept.select(F.col("doc_id").alias("id_"), F.col("variant").alias("wanted_"))
     again = again.mapInArrow(add_variant, schema).join(
         chosen, F.col("doc_id").eqNullSafe(F.col("id_")) & (F.col("variant_") == F.col("wanted_")), "left_semi")
-    by_id = again.where("doc_id is not null").dropDuplicates(["doc_id"])
-    by_set = again.where("doc_id is null").dropDuplicates(["variant_"])
+    again = again.dropDuplicates(["doc_id", "variant_"])
     return documents.join(broadcast_if_small(single, 1_000_000), "doc_id", "left_semi").select(documents.columns) \
-        .unionByName(by_id.unionByName(by_set).select(documents.columns))
+        .unionByName(again.select(documents.columns))

@@ -76,4 +76,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that near-duplicate links connect."""
-    return ngram_join.link_components(read_table(spark, data_dir, "documents")).drop("variant")
+    return ngram_join.link_components(read_table(spark, data_dir, "documents")).drop("variant", "label")

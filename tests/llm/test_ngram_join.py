@@ -76,6 +76,15 @@ def test_one_document_of_each_component_stays(spark):
         ("3", "A b c d e f g"), ("7", "other words"), ("9", "None"), ("None", "lonely")]
 
 
+def test_different_texts_under_one_id_stay(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, "one text"), (7, "another text"), (7, "another text"), (8, "third text"), (None, long), (None, long + " end"),
+            (None, "fourth text")]
+    out = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted(r.text for r in out if not r.text.startswith("w0"))
+    assert texts == ["another text", "fourth text", "one text", "third text"] and len(out) == 5
+
+
 def test_empty_table(spark):
     assert link_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
