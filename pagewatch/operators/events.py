@@ -27,36 +27,44 @@ from pagewatch.functions import (
 from pagewatch.model import DECODED_COLUMNS, EVENT_SCHEMA, USED_EVENT_SCHEMA, WINDOW_COLUMNS
 
 
-def _is_one_value(text: Column) -> Column:
-    """Nothing follows the first JSON value: in brackets the text is a list of
-    one, and it ends as an object does."""
-    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1) & text.rlike(r"}[ \t\r\n]*\z")
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _is_object(text: Column) -> Column:
-    """A JSON object by the standard, which allows no single quotes."""
-    return F.json_object_keys(text).isNotNull() & F.try_parse_json(text).isNotNull()
+def _typed(kind: T.DataType) -> T.DataType:
+    """Text fields are read as variants, which keep the JSON type, as a string
+    field would take the text of any value."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _typed(f.dataType)) for f in kind.fields])
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
 
 
-def is_event_value(value: Column) -> Column:
-    """True when the bytes are valid UTF-8 holding one complete JSON object."""
+def _parse(value: Column, schema: T.StructType) -> Column:
+    """The value as the first entry of the list `[value, null]`, which has two
+    entries only if the value is one complete JSON text."""
     text = payload_text(value)
-    return F.coalesce(F.is_valid_utf8(value) & _is_one_value(text) & _is_object(text), F.lit(False))
+    whole = F.is_valid_utf8(value) & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return F.when(whole, F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(_typed(schema)),
+                                     _JSON_OPTIONS))
+
 
+def _object_in(parsed: Column) -> Column:
+    """The parsed object, null for anything but one complete JSON object."""
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1)).isNull(), F.get(parsed, F.lit(0)))
 
-CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
+def _with_fields(records: DataFrame, schema: T.StructType, fields: list[Column]) -> DataFrame:
+    """Adds the struct `d` of `fields`, which are read from the parsed object
+    `e` of each `value`. Parse and fields each sit inside a one-element explode:
+    filters cannot be pushed below a generator, so each value is parsed, and each
+    field converted, once, however often later steps use it."""
+    return records.select("*", F.explode(F.array(_parse(F.col("value"), schema))).alias("_parsed")) \
+        .select("*", _object_in(F.col("_parsed")).alias("e")) \
+        .select(*records.columns, F.explode(F.array(F.struct(*fields))).alias("d"))
 
-def _parse_schema(schema: T.StructType) -> T.StructType:
-    """The schema to parse with: text fields are read as variants, which keep the
-    JSON type, as a string field would take the text of any value."""
-    def typed(kind: T.DataType) -> T.DataType:
-        if isinstance(kind, T.StructType):
-            return T.StructType([T.StructField(f.name, typed(f.dataType)) for f in kind.fields])
-        return T.VariantType() if isinstance(kind, T.StringType) else kind
 
-    return T.StructType([*typed(schema).fields, T.StructField(CORRUPT, T.StringType())])
+def is_event_value(value: Column) -> Column:
+    """True when the bytes are valid UTF-8 holding one complete JSON object."""
+    return _object_in(_parse(value, T.StructType([T.StructField("page_id", T.StringType())]))).isNotNull()
 
 
 def _text(field: str) -> Column:
@@ -70,13 +78,36 @@ def _text_or_number(field: str) -> Column:
                   F.col(field).cast("string"))
 
 
-def _is_event_after_parse(value: Column, parsed: Column) -> Column:
-    """The object test, reusing the parse: a parse without a corrupt record
-    is an object; only values with one (malformed text, a non-object, or a
-    field of the wrong type) are scanned a second time for an object."""
-    text = payload_text(value)
-    ok = parsed.isNotNull() & _is_one_value(text) & (parsed[CORRUPT].isNull() | _is_object(text))
-    return F.coalesce(F.is_valid_utf8(value) & ok, F.lit(False))
+# Where each decoded column stands in an event.
+_PATHS = {
+    "event_id": "meta.id", "dt": "meta.dt", "domain": "meta.domain", "uri": "meta.uri", "page_id": "page_id",
+    "page_title": "page_title", "page_namespace": "page_namespace", "user_id": "performer.user_id",
+    "user_text": "performer.user_text", "user_is_bot": "performer.user_is_bot",
+}
+
+
+def _used_schema(columns: list[str]) -> T.StructType:
+    """The part of the event schema that the decoded `columns` need."""
+    paths = {_PATHS[c] for c in columns if c in _PATHS} or {"page_id"}
+
+    def part(schema: T.StructType, prefix: str) -> T.StructType:
+        kept = []
+        for f in schema.fields:
+            kind = part(f.dataType, f"{prefix}{f.name}.") if isinstance(f.dataType, T.StructType) else f.dataType
+            if f"{prefix}{f.name}" in paths or (isinstance(kind, T.StructType) and kind.fields):
+                kept.append(T.StructField(f.name, kind))
+        return T.StructType(kept)
+
+    return part(USED_EVENT_SCHEMA, "")
+
+
+def _decoded(column: str) -> Column:
+    path = f"e.{_PATHS[column]}"
+    if column == "dt":
+        return parse_event_instant(_text(path))
+    if column == "page_id":
+        return _text_or_number(path)
+    return F.col(path) if column in ("page_namespace", "user_id", "user_is_bot") else _text(path)
 
 
 def unique_records(log: DataFrame) -> DataFrame:
@@ -98,6 +129,7 @@ def decode_events(log: DataFrame, dedup: bool = True, keep_raw: bool = False,
     than the caller uses.
     """
     carry = carry or []
+    columns = [c for c in DECODED_COLUMNS[3:] if fields is None or c in fields]
     positioned = log.select(
         *[F.col(c).alias(f"_carry_{c}") for c in carry],
         F.col("partition").alias("log_partition"),
@@ -105,36 +137,14 @@ def decode_events(log: DataFrame, dedup: bool = True, keep_raw: bool = False,
         F.col("timestamp").alias("log_ts"),
         F.col("value"),
     )
-    # The parse sits inside a one-element explode: filters on parsed fields
-    # cannot be pushed below a generator, so each value is parsed once even
-    # when a window filter is pushed towards the scan.
-    exploded = positioned.select(
-        "*",
-        F.explode(F.array(F.from_json(payload_text("value"), _parse_schema(USED_EVENT_SCHEMA), _JSON_OPTIONS))).alias("_e"),
-    )
-    parsed = exploded.select("*", _is_event_after_parse(F.col("value"), F.col("_e")).alias("is_event")) \
-        .select("*", F.when(F.col("is_event"), F.col("_e")).alias("e"))
-    cols = [
-        "log_partition", "log_offset", "log_ts", "is_event",
-        _text("e.meta.id").alias("event_id"),
-        parse_event_instant(_text("e.meta.dt")).alias("dt"),
-        _text("e.meta.domain").alias("domain"),
-        _text("e.meta.uri").alias("uri"),
-        _text_or_number("e.page_id").alias("page_id"),
-        _text("e.page_title").alias("page_title"),
-        F.col("e.page_namespace").alias("page_namespace"),
-        F.col("e.performer.user_id").alias("user_id"),
-        _text("e.performer.user_text").alias("user_text"),
-        F.col("e.performer.user_is_bot").alias("user_is_bot"),
-    ]
+    is_event = F.col("e").isNotNull()
+    parsed = _with_fields(positioned, _used_schema(columns), [
+        is_event.alias("is_event"), *[_decoded(c).alias(c) for c in columns if c != "is_event"]])
+    cols = ["log_partition", "log_offset", "log_ts", *[F.col(f"d.{c}").alias(c) for c in columns]]
     if keep_raw:
-        cols.append(F.when(~F.col("is_event"), payload_text("value")).alias("raw_text"))
+        cols.append(F.when(~F.col("d.is_event"), payload_text("value")).alias("raw_text"))
     cols += [F.col(f"_carry_{c}").alias(c) for c in carry]
     decoded = parsed.select(*cols)
-    if fields is not None:
-        keep = ["log_partition", "log_offset", "log_ts"] + [c for c in fields if c not in
-                                                            ("log_partition", "log_offset", "log_ts")]
-        decoded = decoded.select(*keep, *[c for c in carry if c not in keep])
     if dedup:
         # archive copies are identical rows, so a distinct over every column
         # equals dropping duplicates by (partition, offset); with all columns
@@ -157,15 +167,7 @@ def flatten_events(log: DataFrame, dedup: bool = True) -> DataFrame:
             return F.col(path)
         return _text_or_number(path) if field.name in ("page_id", "rev_id") else _text(path)
 
-    parsed = log.select(
-        F.col("partition").alias("log_partition"),
-        F.col("offset").alias("log_offset"),
-        F.col("timestamp").alias("log_ts"),
-        F.col("value"),
-        F.from_json(payload_text("value"), _parse_schema(EVENT_SCHEMA), _JSON_OPTIONS).alias("_e"),
-    ).where(_is_event_after_parse(F.col("value"), F.col("_e"))).select(
-        "log_partition", "log_offset", "log_ts", F.col("_e").alias("e"))
-    cols: list[Column | str] = ["log_partition", "log_offset", "log_ts", lifted(EVENT_SCHEMA["$schema"]).alias("schema_uri")]
+    cols: list[Column] = [F.col("e").isNotNull().alias("is_event"), lifted(EVENT_SCHEMA["$schema"]).alias("schema_uri")]
     for field in EVENT_SCHEMA["meta"].dataType.fields:
         c = lifted(field, "e.meta")
         cols.append((parse_event_instant(c) if field.name == "dt" else c).alias(f"meta_{field.name}"))
@@ -179,7 +181,13 @@ def flatten_events(log: DataFrame, dedup: bool = True) -> DataFrame:
                     .alias(f"performer_{field.name}"))
     for name in ("page_is_redirect", "comment", "parsedcomment"):
         cols.append(lifted(EVENT_SCHEMA[name]).alias(name))
-    flat = parsed.select(*cols).withColumn("event_date", utc_date("meta_dt"))
+    flat = _with_fields(log.select(
+        F.col("partition").alias("log_partition"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("log_ts"),
+        F.col("value"),
+    ), EVENT_SCHEMA, cols).where("d.is_event").select("log_partition", "log_offset", "log_ts", "d.*").drop("is_event") \
+        .withColumn("event_date", utc_date("meta_dt"))
     if dedup:
         flat = flat.dropDuplicates(["log_partition", "log_offset", "log_ts"])
     return flat

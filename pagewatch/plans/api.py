@@ -27,12 +27,12 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.users_table(spark, data_dir)
 
 
-def log_run_span(events: DataFrame) -> tuple[_dt.datetime, _dt.datetime] | None:
+def log_run_span(log: DataFrame) -> tuple[_dt.datetime, _dt.datetime] | None:
     """First and last full hour of the log's time span: the hours at which
-    the hourly report job is taken to have run (None for an empty log). Two
-    scalars reach the driver."""
-    hours = F.unix_micros(ceil_to("log_ts", MICROS_PER_HOUR)) / F.lit(MICROS_PER_HOUR)
-    row = events.agg(F.min(hours).cast("long").alias("a"), F.max(hours).cast("long").alias("b")).first()
+    the hourly report job is taken to have run (None for an empty log). Only the
+    raw log times are read, and two scalars reach the driver."""
+    hours = F.unix_micros(ceil_to("timestamp", MICROS_PER_HOUR)) / F.lit(MICROS_PER_HOUR)
+    row = log.agg(F.min(hours).cast("long").alias("a"), F.max(hours).cast("long").alias("b")).first()
     if row["a"] is None:
         return None
     utc = _dt.timezone.utc
@@ -71,8 +71,7 @@ def api_active_user_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report_store(spark: SparkSession, data_dir: str, kind: str, store: str | None) -> DataFrame:
     """Backfill the report of every hourly run over the log's span into the
     store, then read it back with its window key for keyed lookups."""
-    events = common.events(spark, data_dir, common.WINDOW_FIELDS)
-    span = log_run_span(events)
+    span = log_run_span(common.log(spark, data_dir))
     if span is None:
         # nothing was logged, so no run stored anything
         schema = sinks.read_report_schema(kind, keep_key=True)
@@ -80,8 +79,10 @@ def _report_store(spark: SparkSession, data_dir: str, kind: str, store: str | No
     first, last = span
     store = store or run_folder(spark, "reports")
     if kind == "bots":
+        events = common.events(spark, data_dir, ["dt", "domain", "user_is_bot"])
         table = reports.bot_report_backfill(events, first, last)
     else:
+        events = common.stage(common.events(spark, data_dir, common.TOP_USERS_FIELDS), "events")
         table = reports.top_users_backfill(events, first, last)
     sinks.write_report(table, f"{store}/{kind}")
     return sinks.read_report(spark, f"{store}/{kind}", kind, keep_key=True)
@@ -103,7 +104,7 @@ def api_top_users_fetch_job(spark: SparkSession, data_dir: str, store: str | Non
 
 def api_hourly_reports_fetch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     events = common.events(spark, data_dir, ["dt", "domain"])
-    span = log_run_span(events)
+    span = log_run_span(common.log(spark, data_dir))
     if span is None:
         # nothing was logged: no run stored an hourly row
         span = ("1970-01-01 01:00:00", "1970-01-01 00:00:00")

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewatch.functions import epoch_millis, format_utc_seconds, int32, ascii_long
+from pagewatch.functions import ascii_long, epoch_millis, format_utc_seconds, int32, window_bounds
 from pagewatch.model import DECODED_COLUMNS
 from pagewatch.operators import lookups, profiles, quality, reports, tables
 from pagewatch.operators.events import (
@@ -34,9 +34,14 @@ Instant = str | _dt.datetime
 
 # ------------------------------------------------------------------ decoding
 
-def decode_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log record once, decoded to flat event columns."""
-    return common.events(spark, data_dir).select(*DECODED_COLUMNS)
+def decode_events_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every log record once, decoded to flat event columns. The table is
+    stored with `raw_text`, the raw text of values that are not events; the
+    result leaves that column out."""
+    root = root or run_folder(spark, "decoded-log")
+    decoded = decode_events(common.log(spark, data_dir), keep_raw=True)
+    sinks.write_table(decoded, root)
+    return spark.read.schema(decoded.schema).parquet(root).select(*DECODED_COLUMNS)
 
 
 def conform_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +269,7 @@ def user_page_rollup_job(spark: SparkSession, data_dir: str, as_of: Instant = DE
 
 
 def top_users_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
-    return reports.top_users(_window(spark, data_dir, as_of), k)
+    return reports.top_users(common.stage(_window(spark, data_dir, as_of), "window"), k)
 
 
 def hourly_domain_counts_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,11 +304,11 @@ REPORT_BUILDERS = {
 }
 
 
-def _stored_report(spark: SparkSession, store: str, kind: str, produced: DataFrame) -> DataFrame:
-    """This run's rows as stored: the store read back, limited to the
-    windows the run produced."""
-    stored = sinks.read_report(spark, f"{store}/{kind}", kind)
-    return stored.join(produced.select("window_start"), "window_start", "left_semi")
+def _stored_report(spark: SparkSession, store: str, kind: str, as_of: Instant) -> DataFrame:
+    """The rows of one run's window as stored, read by their window keys."""
+    stored = sinks.read_report(spark, f"{store}/{kind}", kind, keep_key=True)
+    lower, upper = window_bounds(as_of)
+    return sinks.reports_between(stored, lower, upper if kind == "hourly" else lower + _dt.timedelta(hours=1))
 
 
 def hourly_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF,
@@ -311,8 +316,8 @@ def hourly_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = D
     """The hourly job (all three reports from one decoded window); returns
     the hourly rows it stored."""
     store = store or run_folder(spark, "reports")
-    produced = run_report_job(spark, data_dir, as_of, store)["hourly"]
-    return _stored_report(spark, store, "hourly", produced)
+    run_report_job(spark, data_dir, as_of, store)
+    return _stored_report(spark, store, "hourly", as_of)
 
 
 def hourly_report_run_from_event_table_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF,
@@ -322,16 +327,18 @@ def hourly_report_run_from_event_table_job(spark: SparkSession, data_dir: str, a
     window's date partitions. Returns the hourly rows it stored."""
     root = root or run_folder(spark, "event-table-reports")
     event_table_write_job(spark, data_dir, root=f"{root}/decoded")
-    produced = run_report_job(spark, data_dir, as_of, f"{root}/store", event_table=f"{root}/decoded/events")
-    return _stored_report(spark, f"{root}/store", "hourly", produced["hourly"])
+    run_report_job(spark, data_dir, as_of, f"{root}/store", event_table=f"{root}/decoded/events")
+    return _stored_report(spark, f"{root}/store", "hourly", as_of)
 
 
 def _single_report_run(spark: SparkSession, data_dir: str, as_of: Instant, kind: str,
                        store: str | None) -> DataFrame:
     store = store or run_folder(spark, "reports")
-    produced = REPORT_BUILDERS[kind](_window(spark, data_dir, as_of), as_of)
-    sinks.write_report(produced, f"{store}/{kind}")
-    return _stored_report(spark, store, kind, produced)
+    window = _window(spark, data_dir, as_of)
+    if kind == "top_users":  # reads its window twice
+        window = common.stage(window, "window")
+    sinks.write_report(REPORT_BUILDERS[kind](window, as_of), f"{store}/{kind}")
+    return _stored_report(spark, store, kind, as_of)
 
 
 def bot_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF,
@@ -380,7 +387,8 @@ def bot_report_backfill_job(spark: SparkSession, data_dir: str, first_run: Insta
 def top_users_backfill_job(spark: SparkSession, data_dir: str, first_run: Instant = BACKFILL_FIRST_RUN,
                            last_run: Instant = BACKFILL_LAST_RUN, store: str | None = None) -> DataFrame:
     store = store or run_folder(spark, "reports")
-    table = reports.top_users_backfill(common.events(spark, data_dir, common.WINDOW_FIELDS), first_run, last_run)
+    events = common.stage(common.events(spark, data_dir, common.TOP_USERS_FIELDS), "events")
+    table = reports.top_users_backfill(events, first_run, last_run)
     sinks.write_report(table, f"{store}/top_users")
     return sinks.read_report(spark, f"{store}/top_users", "top_users")
 
@@ -391,7 +399,7 @@ def export_reports_json_job(spark: SparkSession, data_dir: str, as_of: Instant =
     files; hourly entries become one-key `{domain: created_pages}` maps."""
     from pagewatch.functions import entries_as_maps
 
-    window = _window(spark, data_dir, as_of)
+    window = common.stage(_window(spark, data_dir, as_of), "window")
     hourly = reports.hourly_report(window)
     bots = reports.bot_report(window, as_of)
     top = reports.top_users_report(window, as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagewatch.operators.events import decode_events, page_records, user_activity_rows
 from pagewatch.operators.tables import current_pages, current_users
-from pagewatch.session import apply_defaults
+from pagewatch.session import apply_defaults, run_folder
 from pagewatch.sources.log import read_api_calls, read_feed, read_log, table_path
 
 # The hour the report jobs are run for unless told otherwise: 14:30 UTC on
@@ -43,6 +43,7 @@ def calls(spark: SparkSession, data_dir: str) -> DataFrame:
 # these columns only, so the shuffle that removes them stays narrow.
 USER_FIELDS = ["user_id", "user_text", "page_id"]
 PAGE_FIELDS = ["page_id", "uri", "page_title", "domain", "page_namespace"]
+TOP_USERS_FIELDS = ["dt", "page_title", "user_id", "user_text"]
 WINDOW_FIELDS = ["dt", "domain", "page_id", "page_title", "user_id", "user_text", "user_is_bot"]
 
 
@@ -54,6 +55,15 @@ def events(spark: SparkSession, data_dir: str, fields: list[str] | None = None,
     return decode_events(log(spark, data_dir), fields=fields, dedup=dedup)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write a narrow intermediate table to the shared folder and go on from
+    the files, for plans that read it more than once: the log behind it is
+    parsed once."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     # the upsert rule is idempotent under repeated rows: no copy removal needed
     return current_users(user_activity_rows(events(spark, data_dir, USER_FIELDS, dedup=False)))

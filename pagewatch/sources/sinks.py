@@ -8,11 +8,13 @@ for the same hour is idempotent and a run with no rows removes nothing.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagewatch.functions import MICROS_PER_HOUR, floor_micros
+from pagewatch.functions import MICROS_PER_HOUR, floor_micros, to_utc
 from pagewatch.model import BOT_ENTRY, HOURLY_ENTRY, USER_ENTRY
 
 WINDOW_KEY = "window_hour"
@@ -75,14 +77,18 @@ def window_key(ts: str) -> F.Column:
     return _window_key(ts)
 
 
-def report_for_window(stored: DataFrame, window_start) -> DataFrame:
-    """The stored row of one window, read by its key: the predicate on the
-    partition column prunes every other stored window. `stored` comes from
-    `read_report(..., keep_key=True)`."""
-    from pagewatch.functions import instant, micros
+def reports_between(stored: DataFrame, lower: _dt.datetime, upper: _dt.datetime) -> DataFrame:
+    """The stored rows with lower <= window_start < upper, both full hours, read
+    by their key: the predicate on the partition column prunes every other
+    stored window. `stored` comes from `read_report(..., keep_key=True)`."""
+    first, end = (int(to_utc(t).timestamp()) // 3600 for t in (lower, upper))
+    return stored.where((F.col(WINDOW_KEY) >= first) & (F.col(WINDOW_KEY) < end)).drop(WINDOW_KEY)
+
 
-    key = micros(instant(window_start)) / F.lit(MICROS_PER_HOUR)
-    return stored.where(F.col(WINDOW_KEY) == key.cast("long")).drop(WINDOW_KEY)
+def report_for_window(stored: DataFrame, window_start: str | _dt.datetime) -> DataFrame:
+    """The stored row of one window."""
+    start = to_utc(window_start)
+    return reports_between(stored, start, start + _dt.timedelta(hours=1))
 
 
 def append_log(records: DataFrame, path: str, order: list[str] | None = None, fmt: str = "parquet",

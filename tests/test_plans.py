@@ -64,9 +64,20 @@ def test_titles_are_gathered_only_for_the_winners(spark, small_dir):
     assert "LeftSemi" in text and "BroadcastExchange" in text
 
 
-def test_window_parses_each_value_once(spark, small_dir):
-    text = batch.trailing_window_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [
+    batch.trailing_window_job, batch.hourly_domain_counts_job, batch.current_pages_job, batch.user_activity_rows_job,
+    batch.dedup_redeliveries_job, batch.page_records_job,
+])
+def test_each_value_is_parsed_once(spark, small_dir, job):
+    text = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert text.count("from_json") == 1
+    assert not any(scan in text for scan in ("json_array_length", "json_object_keys", "parse_json"))
+
+
+@pytest.mark.parametrize("job", [batch.hourly_report_run_job, batch.top_users_report_run_job,
+                                 batch.export_reports_json_job])
+def test_stored_reports_are_returned_without_parsing(spark, small_dir, job):
+    assert "from_json" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_scans_read_only_what_they_use(spark, small_dir):
