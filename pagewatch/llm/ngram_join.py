@@ -38,7 +38,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pagewatch.llm.components import components
 from pagewatch.llm.shingles import mix, shingle_set
-from pagewatch.llm.text import broadcast_if_small, cut_lineage
+from pagewatch.llm.text import broadcast_if_small, cut_lineage, small_batches
 
 # Similarity is PART / WHOLE = 0.8 or more, in whole numbers.
 PART, WHOLE = 4, 5
@@ -345,6 +345,7 @@ def link_components(documents: DataFrame) -> DataFrame:
     """One row for each document: doc_id, n_shingles, component_id, the smallest
     id that it reaches by links, the digest of its set (`variant`) and the one
     that names its component (`label`; null for a text without words)."""
+    small_batches(documents.sparkSession)
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
     measured = cut_lineage(measure(documents, frequent))
     postings = cut_lineage(shared_postings(documents, frequent))

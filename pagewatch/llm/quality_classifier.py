@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagewatch.llm.text import small_batches
+
 SHAPES = 1024
 
 
@@ -64,7 +66,7 @@ _RUN = re.compile(r"(.)\1+", re.S)
 
 def shape(word: str) -> str:
     """Letters, capitals and digits by class, runs shortened: `THE!!` is `A!`."""
-    return _RUN.sub(r"\1", word[:64].translate(_CLASSES))[:12]
+    return _RUN.sub(r"\1", word.translate(_CLASSES))[:12]
 
 
 @dataclass
@@ -208,6 +210,7 @@ def fit(labelled: DataFrame, settings: Settings = Settings()) -> QualityModel:
     partitions, and one feature row for each sampled document.
     """
     s = settings
+    small_batches(labelled.sparkSession)
     sample = labelled.select("text", F.col("label").cast("int").alias("label")) \
         .repartition(s.partitions).persist()
     words = sample.select(F.explode(F.split(F.coalesce("text", F.lit("")), r"\s+")).alias("word")) \
@@ -240,6 +243,7 @@ def fit(labelled: DataFrame, settings: Settings = Settings()) -> QualityModel:
 def score(documents: DataFrame, model: QualityModel, id_column: str = "doc_id") -> DataFrame:
     """Score every whole text: the id, `score` from 0 to 1, `predicted` 0 or 1."""
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
@@ -258,6 +262,7 @@ def score(documents: DataFrame, model: QualityModel, id_column: str = "doc_id")
 
 def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The rows whose text scores 0.5 or more, as they are."""
+    small_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):

@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates in place of personal data and secrets."""
-    return surrogates.replace_entities(read_table(spark, data_dir, "documents"), key="pagewatch")
+    return surrogates.replace_entities(read_table(spark, data_dir, "documents"))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

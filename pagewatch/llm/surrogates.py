@@ -1,8 +1,8 @@
 """Replace personal data by surrogates of the same type and format.
 
-Detected entities (e-mail and IP addresses, phone and card numbers, keys and
-passwords, names after a form of address and wherever else they stand in the
-same text) get keyed replacements. The same
+Detected entities (e-mail and IP addresses, phone, card, account and social
+security numbers, keys, tokens and passwords, names after a form of address and
+wherever else they stand in the same text) get keyed replacements. The same
 entity gets the same surrogate everywhere, so references between documents
 survive; different entities get different ones. Every kind is permuted within
 its own format by a keyed Feistel network, so two surrogates cannot meet,
@@ -11,39 +11,57 @@ least one for each letter; they keep their script and the gender of the form of
 address. Secrets and mailboxes keep their punctuation, card numbers their check
 digit.
 
+Whoever knows the key can undo the surrogates, so it comes from the session's
+setting `spark.pagewatch.surrogate.key`. Without one each run draws its own.
+
 Everything is built from SQL functions. Defined results: a null text stays
-null; a text without entities is unchanged; `n_chars`, where the table has it,
+null; a text without entities is unchanged, however long it is; repeated rows
+get equal texts; an empty table stays empty; `n_chars`, where the table has it,
 follows the new text; all other columns are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewatch.llm.text import fresh_name, let
 
+KEY_SETTING = "spark.pagewatch.surrogate.key"
+
 MEN = r"Mr|Sir|Herr|Señor|Sr|Monsieur|господин"
-WOMEN = r"Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|госпожа"
+WOMEN = r"Mrs|Ms|Miss(?! (?:America|Earth|International|Universe|World)\b)|Frau|Señora|Sra|Madame|Mme|госпожа"
+ANYONE = r"Dr|Prof|Professor"
 # A name ends before a possessive 's.
 _NAME = r"\p{Lu}(?:\p{L}++(?:['’-]\p{L}{2,}+)*+|(?:['’-]\p{L}{2,}+)++)"
+# What stands before the value of a secret that is known by its form.
+_MARK = r"AKIA|gh[pousr]_|(?i:bearer) |-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s?"
+_HEX = "[0-9A-Fa-f]{1,4}"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 # What names a secret, up to its value: the word may be part of a longer key (`aws_secret_access_key`, `accessToken2`)
 # in quotes.
 _LABEL = r"(?i:passw(?:or)?d|pwd|token|secret|api[_-]?key)(?:(?:[0-9_.-]|(?<=[a-z])(?=[A-Z]))[A-Za-z0-9_.-]*+)?" \
          r"[\"']?[ ]*+[=:][ ]*+"
 
-# One pattern for each kind, in the order in which they are tried.
+# One pattern for each kind, in the order in which they are tried. Repeated groups are bounded or possessive: Java
+# needs stack space for each turn of any other.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])",
+    "ipv6": rf"(?<![0-9A-Za-z:])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![0-9A-Za-z:])",
     "secret": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
+              r"|(?<![A-Za-z0-9])gh[pousr]_[A-Za-z0-9]{20,}+|(?<![A-Za-z0-9])(?i:bearer) [A-Za-z0-9._~+/=-]{16,}+"
+              r"|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s?[A-Za-z0-9+/=\s]++"
               rf"|{_LABEL}(?:\"[^\"\n]{{6,}}+(?=\")|'[^'\n]{{6,}}+(?=')|[\"']?[^\s\"']{{6,}})",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z+])(?:\+?[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"
              r"|(?<![0-9A-Za-z])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9])"
-             r"|(?<![0-9A-Za-z+.-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+             r"|(?<![0-9A-Za-z+.-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
+             r"|(?<![0-9A-Za-z+.-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|0[0-9]{2,4}[ /-][0-9]{5,8})(?![0-9-])",
     "card": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
-    "name": rf"(?<!\p{{L}})(?:{MEN}|{WOMEN})\.? {_NAME}(?: {_NAME})?",
+    "name": rf"(?<!\p{{L}})(?:{MEN}|{WOMEN}|{ANYONE})\.? {_NAME}(?: {_NAME})?",
 }
 ENTITY = "|".join(PATTERNS.values())
 
@@ -111,12 +129,12 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"[^0-9]", "")
 
 
-def _in_format(value: Column, digits: Column) -> Column:
-    """`value` with its digits replaced in turn by `digits`."""
-    place = lambda i: F.length(_digits(F.substring(value, F.lit(1), i)))
+def _in_format(value: Column, digits: Column, kind: str = "0-9") -> Column:
+    """`value` with its digits (characters of `kind`) replaced in turn by `digits`."""
+    place = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i), f"[^{kind}]", ""))
     return let(digits, lambda d: F.array_join(F.transform(
         F.sequence(F.lit(1), F.length(value)),
-        lambda i: F.when(F.substring(value, i, F.lit(1)).rlike("[0-9]"), F.substring(d, place(i), F.lit(1)))
+        lambda i: F.when(F.substring(value, i, F.lit(1)).rlike(f"[{kind}]"), F.substring(d, place(i), F.lit(1)))
         .otherwise(F.substring(value, i, F.lit(1)))), ""))
 
 
@@ -224,10 +242,15 @@ def _name(value: Column, kind: Column, k: Keyed) -> Column:
     return let(name, lambda n: F.when(in_capitals, F.upper(n)).otherwise(n))
 
 
+def _ipv6(value: Column, k: Keyed) -> Column:
+    digits = F.regexp_replace(F.lower(value), ":", "")
+    return _in_format(value, _letters(digits, k), "0-9A-Fa-f")
+
+
 def surrogate(kind: Column, value: Column, key: str, salt: int = 0) -> Column:
     k = Keyed(key, salt)
     return F.when(kind == "email", F.concat(_letters(value, k), F.lit(".example"))) \
-        .when(kind == "ip", _ip(value, k)).when(kind == "phone", _phone(value, k)) \
+        .when(kind == "ip", _ip(value, k)).when(kind == "ipv6", _ipv6(value, k)).when(kind == "phone", _phone(value, k)) \
         .when(kind == "card", _card(value, k)).when(kind == "secret", _letters(value, k)) \
         .otherwise(_name(value, kind, k))
 
@@ -237,25 +260,29 @@ def _entity(match: Column) -> Column:
     `parts` with kind and value, joined by a space."""
     whole = lambda kind, value: F.array(F.struct(F.lit(kind).alias("kind"), value.alias("value")))
     plain = lambda kind: F.struct(F.lit("").alias("lead"), whole(kind, match).alias("parts"))
-    label = F.regexp_extract(match, rf"^(?:{_LABEL}[\"']?|AKIA)", 0)
+    label = F.regexp_extract(match, rf"^(?:{_LABEL}[\"']?|{_MARK})", 0)
     title = F.regexp_extract(match, r"^\S+ ", 0)
-    gender = F.when(title.rlike(rf"^(?:{MEN})\.? $"), "man").otherwise("woman")
+    gender = F.when(title.rlike(rf"^(?:{MEN})\.? $"), "man").when(title.rlike(rf"^(?:{ANYONE})\.? $"), "person") \
+        .otherwise("woman")
     names = F.split(F.substring(match, F.length(title) + 1, F.length(match)), " ")
     parts = F.transform(names, lambda n, i: F.struct(
         F.when((i == 0) & (F.size(names) == 2), gender).otherwise("surname").alias("kind"), n.alias("value")))
     is_a = lambda kind: match.rlike(f"^(?:{PATTERNS[kind]})$")
     return F.when(is_a("email"), plain("email")).when(is_a("ip"), plain("ip")) \
+        .when(is_a("ipv6"), plain("ipv6")) \
         .when(label != "", F.struct(label.alias("lead"), whole(
             "secret", F.substring(match, F.length(label) + 1, F.length(match))).alias("parts"))) \
+        .when(is_a("account"), F.struct(F.substring(match, 1, 2).alias("lead"), whole(
+            "secret", F.substring(match, F.lit(3), F.length(match))).alias("parts"))) \
         .when(is_a("phone"), plain("phone")).when(is_a("card"), plain("card")) \
         .otherwise(F.struct(title.alias("lead"), parts.alias("parts")))
 
 
 def _may_match(text: Column) -> Column:
     """A quick necessary condition for any entity: every pattern needs a digit,
-    one of `@=:` or a form of address."""
-    might = text.rlike("[0-9@=:]")
-    for title in f"{MEN}|{WOMEN}".split("|"):
+    one of `@=:`, a form of address or a mark of its own."""
+    might = text.rlike("[0-9@=:]") | text.rlike(_MARK)
+    for title in [*MEN.split("|"), "Mrs", "Ms", "Miss", *WOMEN.rpartition(")|")[2].split("|"), *ANYONE.split("|")]:
         might = might | text.contains(f"{title} ") | text.contains(f"{title}. ")
     return might
 
@@ -279,8 +306,15 @@ def _replace_mentions(text: Column, names: Column) -> Column:
     return F.when(F.size(names) > 0, replaced).otherwise(text)
 
 
-def replace_entities(documents: DataFrame, key: str, salt: int = 0) -> DataFrame:
-    """`documents` with surrogates in `text`, and `n_chars` to match."""
+def session_key(spark: SparkSession) -> str:
+    """The secret key of the session, or a new one for this run."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def replace_entities(documents: DataFrame, key: str | None = None, salt: int = 0) -> DataFrame:
+    """`documents` with surrogates in `text`, and `n_chars` to match. The key is
+    the session's unless one is given."""
+    key = key or session_key(documents.sparkSession)
     found, old = fresh_name(documents, "found"), F.col("text")
     drawn = F.transform(find_entities(old), lambda e: F.struct(e["lead"], F.transform(e["parts"], lambda p: F.struct(
         p["kind"], p["value"], surrogate(p["kind"], p["value"], key, salt).alias("made"))).alias("parts")))
@@ -288,7 +322,7 @@ def replace_entities(documents: DataFrame, key: str, salt: int = 0) -> DataFrame
         e["parts"], lambda p: p["made"]), " ")))
     # A name seen as given name and as surname keeps one surrogate outside its forms of address.
     parts = F.filter(F.flatten(F.transform(F.col(found), lambda e: e["parts"])),
-                     lambda p: p["kind"].isin("man", "woman", "surname"))
+                     lambda p: p["kind"].isin("man", "woman", "person", "surname"))
     text = F.when(F.size(found) > 0, let(F.array_distinct(parts), lambda names: F.array_join(F.zip_with(
         F.split(old, f"(?:{ENTITY})"), made,
         lambda piece, s: F.concat(_replace_mentions(piece, names), F.coalesce(s, F.lit("")))), ""))) \

@@ -14,6 +14,7 @@ from pagewatch.session import checkpoint_root
 # A word is a run of characters other than the ASCII white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+BATCH_BYTES = 4 << 20
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,6 +47,12 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let texts go to Python in batches of a few megabytes, however long they
+    are. Spark reads the setting when a plan runs, so it stays with the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and go on
     from the files, so that later steps neither recompute it nor depend on
