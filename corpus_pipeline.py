@@ -25,7 +25,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets."""
-    return surrogates.replace_entities(docs, key="pagewatch")
+    return surrogates.replace_entities(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
