@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewatch.llm import (
+    fill_in_middle,
+    license_scan,
     main_text,
     mixing,
     ngram_join,
@@ -77,3 +79,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that near-duplicate links connect."""
     return ngram_join.link_components(read_table(spark, data_dir, "documents")).drop("variant", "label")
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-middle training, and rebuild its text
+    from the output."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))

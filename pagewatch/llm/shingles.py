@@ -7,8 +7,8 @@ import numpy as np
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2 ** 63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -30,10 +30,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word; A-Z are read as a-z, other letters as they are."""
+def word_hashes(text: str | None, gaps: np.ndarray = SPACES) -> np.ndarray:
+    """A 64-bit hash of each word; A-Z are read as a-z, other letters as they are.
+    `gaps` says which bytes stand between words."""
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACE[data], [True]])))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gaps[data], [True]])))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
@@ -47,9 +48,12 @@ def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     shingle, a text without words has none."""
     w = word_hashes(text)
     size = min(words, len(w))
-    if not size:
-        return w
-    h = np.full(len(w) - size + 1, size, np.uint64)
+    return np.unique(rolling_hashes(w, size)) if size else w
+
+
+def rolling_hashes(w: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of `size` successive words."""
+    h = np.full(max(0, len(w) - size + 1), size, np.uint64)
     for j in range(size):
-        h = mix(h * np.uint64(_BASE) + w[j:len(w) - size + 1 + j])
-    return np.unique(h)
+        h = mix(h * np.uint64(_BASE) + w[j:len(h) + j])
+    return h
