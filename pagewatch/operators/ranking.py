@@ -9,31 +9,24 @@ place, and it is broadcast back.
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagewatch.session import checkpoint_root
 
-
-def _number_within_partition(batches):
-    from pyspark import TaskContext
-
-    pid = TaskContext.get().partitionId()
-    seen = 0
-    for pdf in batches:
-        n = len(pdf)
-        out = pdf.assign(_pid=pid, _local=pd.RangeIndex(seen + 1, seen + n + 1).to_numpy(dtype="int64"))
-        seen += n
-        yield out
+# monotonically_increasing_id() holds the partition above this many bits and the
+# row's place in its partition below them.
+PLACE_BITS = 33
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 num_partitions: int | None = None, group: list[str] | None = None) -> DataFrame:
     """Add `rank_col` = 1, 2, ... following `order` (within each `group`
     when given), which must be a total order over the rows of a group (ties
-    broken by unique keys) for the ranks to be deterministic.
+    broken by unique keys) for the ranks to be deterministic. Null group keys
+    form one group.
 
     Rows are range-partitioned on (group, order), so even one group larger
     than a task can hold is spread over several partitions; each row's rank
@@ -44,26 +37,22 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + order
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    schema = T.StructType(ranged.schema.fields + [
-        T.StructField("_pid", T.IntegerType(), False), T.StructField("_local", T.LongType(), False)])
     # the numbering is written to the shared checkpoint folder: both uses
     # below read the same rows, no executor memory is held, and losing an
     # executor does not lose them
     checkpoint_root(spark)
-    numbered = ranged.mapInPandas(_number_within_partition, schema).checkpoint(eager=True)
+    numbered = ranged.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    place = F.col("_row").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    numbered = numbered.select("*", F.shiftright("_row", PLACE_BITS).alias("_pid"), place.alias("_local")).drop("_row")
     # per (partition, group): its first local number and its size
     cells = numbered.groupBy("_pid", *group).agg(F.min("_local").alias("_start"), F.count(F.lit(1)).alias("_size"))
-    if group:
-        # one row per (partition, group): at most groups + partitions rows
-        before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = cells.select("_pid", *group, "_start",
-                               F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-        joined = numbered.join(offsets, ["_pid", *group])
-    else:
-        # one row per partition: a bounded table, so a single-partition
-        # window and a broadcast are safe here
-        before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = cells.select("_pid", "_start", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-        joined = numbered.join(F.broadcast(offsets), "_pid")
-    return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local") - F.col("_start") + 1).cast("int")) \
-        .drop("_pid", "_local", "_offset", "_start")
+    # per group, at most one row for each partition it lies in
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cells.select(F.col("_pid").alias("_cell"), *[F.col(g).alias(f"_group_{g}") for g in group], "_start",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    same = reduce(lambda a, b: a & b, [F.col("_pid") == F.col("_cell"),
+                                       *(F.col(g).eqNullSafe(F.col(f"_group_{g}")) for g in group)])
+    # without groups there is one row per partition: a bounded table
+    joined = numbered.join(offsets if group else F.broadcast(offsets), same)
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local") - F.col("_start") + 1).cast("int")
+                         .alias(rank_col))
