@@ -8,15 +8,19 @@ prefixes.
 
 1. Documents with the same set are one variant; variants with the same prefix
    and size are one group, which posts its prefix once.
-2. Groups that share a posting are expanded to their variants. Each variant is
-   compared with one centre of the posting first; a large group of near copies
-   thus falls into one component after as many comparisons as it has members.
-3. What is left are postings with more than one component: there, all pairs
-   from different components are compared.
-
-A pair is compared by parity sketches first, which never reject a similar pair:
-by one of 512 bits while postings are joined, then by one as long as the sets
-need. What passes is compared by its whole sets.
+2. Pairs of groups that share a posting are filtered: sizes and ends of prefixes
+   say how many shingles the members of both can have in common at most. Each
+   group is paired with one centre of the posting first; a large group of near
+   copies thus falls into one component after as many comparisons as it has
+   members.
+3. What is left are postings with more than one component: there, groups are
+   paired wherever they hold different components.
+4. The pairs of groups that pass are expanded to their variants, once, however
+   many postings they share.
+
+A pair of variants is compared by parity sketches first, which never reject a
+similar pair: by one of 512 bits while groups are expanded, then by one as long as
+the sets need. What passes is compared by its whole sets.
 
 Defined results: a null or empty text has an empty set and links with nothing;
 fewer than five words are one shingle; rows that repeat an id are documents of
@@ -235,61 +239,77 @@ def shared_postings(documents: DataFrame, frequent: Broadcast) -> DataFrame:
         .groupBy("posting", "group").agg(F.sum("shingles").alias("shingles"))
 
 
-def _members(postings: DataFrame, variants: DataFrame) -> DataFrame:
-    """Postings and groups that hold more than one component, expanded to their
-    variants: (posting, variant, label, size, most, last, brief, degree)."""
-    groups = variants.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+def _mixed(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """Postings that hold more than one component, with the components' parts of
+    their groups: posting, inside and the columns of `parts`. A group with several
+    components is a posting of its own (`inside`), as its members have the whole
+    prefix in common."""
+    groups = parts.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     mixed = postings.join(groups, "group").groupBy("posting") \
         .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("posting")
-    own = variants.select("group", "variant", "label", "size", "most", "last", "brief", "degree")
-    posted = postings.select("posting", "group").join(mixed, "posting").join(own, "group").drop("group")
-    # Members of one group have the whole prefix in common.
-    inside = groups.where("low <> high").select("group").join(own, "group") \
-        .withColumn("most", F.col("size")).withColumnRenamed("group", "posting")
-    return cut_lineage(posted.unionByName(inside))
+    posted = postings.select("posting", "group", F.lit(False).alias("inside")).join(mixed, "posting")
+    own = groups.where("low <> high").select(F.col("group").alias("posting"), "group", F.lit(True).alias("inside"))
+    return cut_lineage(posted.unionByName(own).join(parts, "group"))
+
+
+def _parts(variants: DataFrame, turn: int) -> DataFrame:
+    """One row for each component of each group: what its variants have in common,
+    how many they are and one of them (`chosen`)."""
+    return variants.groupBy("group", "label").agg(
+        *(F.first(c).alias(c) for c in ("size", "most", "last", "degree")), F.count("*").alias("n"),
+        F.min_by("variant", F.struct(F.xxhash64("variant", F.lit(turn)), "variant")).alias("chosen"))
 
 
 def _other() -> list[F.Column]:
-    """A member's columns as the second one of a pair."""
-    return [F.col("variant").alias("b"),
-            *(F.col(c).alias(f"{c}_b") for c in ("label", "size", "most", "last", "brief"))]
+    """The columns of a group as the second one of a pair."""
+    return [F.col(c).alias(f"{c}_b") for c in ("group", "label", "size", "most", "last")]
 
 
-def _possible() -> F.Column:
-    """Whether two variants may be similar. Where one prefix ends before the
-    other, its shingles are in both sets only if both post them, so that variant
-    has no more than `most` shingles in common with any other. And their sketches
-    differ in no more bits than similar sets differ in shingles."""
+def _groups_possible() -> F.Column:
+    """Whether two groups may have similar members. Where one prefix ends before
+    the other, its shingles are in both sets only if both post them, so its members
+    have no more than `most` shingles in common with any other."""
     common = F.least(F.when(F.col("last") <= F.col("last_b"), F.col("most")).otherwise(F.col("most_b")),
                      "size", "size_b")
-    both = F.col("size") + F.col("size_b")
+    return F.col("inside") | ((PART + WHOLE) * common >= PART * (F.col("size") + F.col("size_b")))
+
+
+def _sketches_possible() -> F.Column:
+    """Sketches of similar sets differ in no more bits than the sets do in shingles."""
     differ = sum(F.bit_count(F.col("brief")[i].bitwiseXOR(F.col("brief_b")[i])) for i in range(BRIEF_WORDS))
-    return ((PART + WHOLE) * common >= PART * both) & ((PART + WHOLE) * differ <= (WHOLE - PART) * both)
+    return (PART + WHOLE) * differ <= (WHOLE - PART) * (F.col("size") + F.col("size_b"))
 
 
-def _star_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Every member with one centre of its posting. The first turn takes the
-    member with the most postings in common with others: the text from which a
-    group of near copies was made. Later turns take any other one."""
+def _star_pairs(mixed: DataFrame, variants: DataFrame, turn: int) -> DataFrame:
+    """Every group with one centre of its posting, expanded to pairs of variants. The
+    first turn takes the variant with the most postings in common with others: the
+    text from which a group of near copies was made. Later turns take any other one."""
     first = -F.col("degree") if turn == 0 else F.lit(0)
-    centre = members.groupBy("posting").agg(F.min_by(
-        F.struct(*_other()),
-        F.struct(first, F.xxhash64("variant", F.lit(turn)), "variant")).alias("c")).select("posting", "c.*")
-    return members.join(centre, "posting").where((F.col("label") != F.col("label_b")) & _possible()) \
-        .select(F.col("variant").alias("a"), "b")
-
-
-def _cross_pairs(members: DataFrame) -> DataFrame:
-    """All pairs from different components of a posting. Its largest component
-    is met by the others only, never by itself."""
-    largest = members.groupBy("posting", "label").count() \
-        .groupBy("posting").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    members = members.join(largest, "posting")
-    others = members.where("label <> largest").select("posting", *_other())
-    return members.join(others, "posting") \
-        .where((F.col("label") != F.col("label_b")) & _possible()
-               & ((F.col("label") == F.col("largest")) | (F.col("variant") < F.col("b")))) \
-        .select(F.col("variant").alias("a"), "b")
+    centre = mixed.groupBy("posting").agg(F.min_by(
+        F.struct(F.col("chosen").alias("b"), *_other()),
+        F.struct(first, F.xxhash64("chosen", F.lit(turn)), "chosen")).alias("c")).select("posting", "c.*")
+    pairs = mixed.join(centre, "posting").where((F.col("label") != F.col("label_b")) & _groups_possible()) \
+        .select("group", "label", "b").distinct()
+    ends = variants.select(F.col("variant").alias("b"), F.col("size").alias("size_b"), F.col("brief").alias("brief_b"))
+    return pairs.join(ends, "b").join(variants.select("group", "label", "variant", "size", "brief"), ["group", "label"]) \
+        .where(_sketches_possible()).select(F.col("variant").alias("a"), "b")
+
+
+def _cross_pairs(mixed: DataFrame, variants: DataFrame) -> DataFrame:
+    """All pairs of groups from different components of a posting, expanded to pairs
+    of variants. The largest component is met by the others only, never by itself."""
+    largest = mixed.groupBy("posting", "label").agg(F.sum("n").alias("n")) \
+        .groupBy("posting").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
+    mixed = mixed.join(largest, "posting")
+    others = mixed.where("label <> largest").select("posting", *_other())
+    pairs = mixed.join(others, "posting").where(
+        (F.col("label") != F.col("label_b")) & _groups_possible()
+        & ((F.col("label") == F.col("largest")) | (F.col("label") < F.col("label_b")))) \
+        .select("group", "label", "group_b", "label_b").distinct()
+    own = variants.select("group", "label", "variant", "size", "brief")
+    other = own.select(*(F.col(c).alias(f"{c}_b") for c in own.columns))
+    return pairs.join(own, ["group", "label"]).join(other, ["group_b", "label_b"]).where(_sketches_possible()) \
+        .select(F.col("variant").alias("a"), F.col("variant_b").alias("b"))
 
 
 def _sketch_filter(pairs: DataFrame, variants: DataFrame) -> DataFrame:
@@ -358,8 +378,8 @@ def link_components(documents: DataFrame) -> DataFrame:
                       .withColumn("most", rest + F.coalesce("shared", F.lit(0))).drop("shared"))
     variants, links = own.withColumn("label", F.col("variant")), None
     for turn in range(STAR_ROUNDS + 1):
-        members = _members(postings, variants)
-        pairs = _star_pairs(members, turn) if turn < STAR_ROUNDS else _cross_pairs(members)
+        mixed = _mixed(postings, _parts(variants, turn))
+        pairs = _star_pairs(mixed, variants, turn) if turn < STAR_ROUNDS else _cross_pairs(mixed, variants)
         found = _verify(_sketch_filter(pairs, own), own, documents)
         links = found if links is None else links.unionByName(found)
         links = components(links).select(F.col("node").alias("a"), F.col("label").alias("b"))
