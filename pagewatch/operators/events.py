@@ -201,18 +201,20 @@ def conform_types(events: DataFrame) -> DataFrame:
 
 
 def trailing_window(events: DataFrame, as_of: str | _dt.datetime, hours: int = 6,
-                    closed: str = "neither") -> DataFrame:
+                    closed: str = "neither", any_log_time: bool = False) -> DataFrame:
     """Events of the `hours` full hours before `as_of` that were logged by it.
 
     upper = as_of floored to the hour, lower = upper - hours. With the
     default `closed='neither'` an event exactly on either bound is dropped;
-    `closed='left'` keeps the lower bound. Null event times never match.
+    `closed='left'` keeps the lower bound. Null event times never match. With
+    `any_log_time` events count whenever they were logged, also without a log time.
     """
     if closed not in ("neither", "left"):
         raise ValueError(f"closed must be 'neither' or 'left', not {closed!r}")
     lower, upper = window_bounds(as_of, hours)
     lower_ok = F.col("dt") >= instant(lower) if closed == "left" else F.col("dt") > instant(lower)
-    kept = events.where((F.col("log_ts") <= instant(as_of)) & lower_ok & (F.col("dt") < instant(upper)))
+    logged = F.lit(True) if any_log_time else F.col("log_ts") <= instant(as_of)
+    kept = events.where(logged & lower_ok & (F.col("dt") < instant(upper)))
     if "event_date" in events.columns:
         # read from the event table: only the date partitions the window
         # overlaps are scanned

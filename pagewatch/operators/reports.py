@@ -49,7 +49,7 @@ def hourly_domain_counts(window_events: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("created_pages"))
 
 
-def _hourly_rows(counts: DataFrame, *group: str) -> DataFrame:
+def hourly_rows(counts: DataFrame, *group: str) -> DataFrame:
     entries = F.collect_list(F.struct("domain", "created_pages"))
     nested = counts.groupBy(*group, "window_start").agg(entries.alias("_entries"))
     start, end = hourly_labels("window_start")
@@ -61,10 +61,20 @@ def _hourly_rows(counts: DataFrame, *group: str) -> DataFrame:
     )
 
 
+def count_differences(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Hours and domains whose stored count differs from the true one; a count that
+    one side lacks is 0 there. `stored` holds report rows, `counts` flat counts."""
+    entries = stored.select("window_start", F.inline("statistics")).withColumnRenamed("created_pages", "_stored")
+    stored_pages, true_pages = (F.coalesce(c, F.lit(0)) for c in ("_stored", "created_pages"))
+    return entries.join(counts, ["window_start", "domain"], "full").where(stored_pages != true_pages).select(
+        "window_start", "domain", stored_pages.alias("stored_pages"), true_pages.alias("true_pages"),
+        (true_pages - stored_pages).alias("missing_pages"))
+
+
 def hourly_report(window_events: DataFrame) -> DataFrame:
     """One row per clock hour with events: the list of (domain,
     created_pages), most pages first, then domain."""
-    return _hourly_rows(hourly_domain_counts(window_events))
+    return hourly_rows(hourly_domain_counts(window_events))
 
 
 def bot_counts_by_domain(window_events: DataFrame) -> DataFrame:
@@ -100,34 +110,41 @@ def _titles_in_order(title: Column, ver: Column) -> Column:
     return F.transform(keyed, lambda e: e["_t"])
 
 
-def user_page_rollup(window_events: DataFrame) -> DataFrame:
+def _creators(events: DataFrame, include_anonymous: bool) -> DataFrame:
+    return events if include_anonymous else events.where(F.col("user_id").isNotNull())
+
+
+def user_page_rollup(window_events: DataFrame, include_anonymous: bool = False) -> DataFrame:
     """Per registered user: latest non-null name, number of events and all
-    non-null titles ordered by event time then log position."""
+    non-null titles ordered by event time then log position. With
+    `include_anonymous` all events without a user id form one more group, which
+    shows its titles but counts 0 pages."""
     ver = version()
-    return window_events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    return _creators(window_events, include_anonymous).groupBy("user_id").agg(
         latest_non_null("user_text", ver).alias("user_name"),
-        F.count(F.lit(1)).alias("number_of_pages"),
+        F.count("user_id").alias("number_of_pages"),
         _titles_in_order(F.col("page_title"), ver).alias("page_titles"),
     )
 
 
-def top_users(window_events: DataFrame, k: int = TOP_K) -> DataFrame:
+def top_users(window_events: DataFrame, k: int = TOP_K, include_anonymous: bool = False) -> DataFrame:
     """The k registered users with most events, ties to the lower user id,
     with rank 1..k.
 
     Ranking uses counts alone (a partial/final count and a top-k sort); the
     titles and names are then gathered only for the k winners, whose ids are
-    broadcast (at most k rows).
+    broadcast (at most k rows). Anonymous creators, if included, come last.
     """
-    registered = window_events.where(F.col("user_id").isNotNull())
-    counts = registered.groupBy("user_id").agg(F.count(F.lit(1)).alias("number_of_pages"))
+    creators = _creators(window_events, include_anonymous)
+    counts = creators.groupBy("user_id").agg(F.count("user_id").alias("number_of_pages"))
     winners = counts.orderBy(F.desc("number_of_pages"), F.asc("user_id")).limit(k) \
         .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("number_of_pages"), F.asc("user_id"))))
     ver = version()
-    details = registered.join(F.broadcast(winners.select("user_id")), "user_id", "left_semi") \
-        .groupBy("user_id").agg(latest_non_null("user_text", ver).alias("user_name"),
+    same = F.col("user_id").eqNullSafe(F.col("_winner"))
+    details = creators.join(F.broadcast(winners.select(F.col("user_id").alias("_winner"))), same, "left_semi") \
+        .groupBy(F.col("user_id").alias("_winner")).agg(latest_non_null("user_text", ver).alias("user_name"),
                                 _titles_in_order(F.col("page_title"), ver).alias("page_titles"))
-    return winners.join(details, "user_id", "left") \
+    return winners.join(details, same, "left") \
         .select(F.col("rank").cast("int"), "user_id", "user_name", "number_of_pages", "page_titles")
 
 
@@ -140,9 +157,9 @@ def _users_list() -> Column:
 
 
 def top_users_report(window_events: DataFrame, as_of: str | _dt.datetime, k: int = TOP_K,
-                     hours: int = 6) -> DataFrame:
+                     hours: int = 6, include_anonymous: bool = False) -> DataFrame:
     """Exactly one row: the top-k users of the window in rank order."""
-    nested = top_users(window_events, k).agg(_users_list().alias("users"))
+    nested = top_users(window_events, k, include_anonymous).agg(_users_list().alias("users"))
     return nested.select(*_window_labels(as_of, hours), "users")
 
 
@@ -153,6 +170,21 @@ def hourly_rows_before(stored: DataFrame, as_of: str | _dt.datetime, hours: int
     return stored.where((F.col("window_start") >= instant(lower)) & (F.col("window_start") < instant(upper)))
 
 
+def report_entries(stored: DataFrame, kind: str) -> DataFrame:
+    """One row for each entry of the stored lists of a report (hourly, bots or
+    top_users), ranked by its place."""
+    entry = {"hourly": ("statistics", "created_pages"), "bots": ("statistics", "created_by_bots"),
+             "top_users": ("users", "number_of_pages")}
+    items, pages = entry[kind]
+    rows = stored.select("window_start", "window_end", F.posexplode(items).alias("_at", "_e"))
+    users = kind == "top_users"
+    only = lambda wanted, name, kind_of: (F.col(f"_e.{name}") if wanted else F.lit(None).cast(kind_of)).alias(name)
+    return rows.select(F.lit(kind).alias("report"), "window_start", "window_end", (F.col("_at") + 1).alias("rank"),
+                       only(not users, "domain", "string"), only(users, "user_id", "long"),
+                       only(users, "user_name", "string"), F.col(f"_e.{pages}").alias("pages"),
+                       only(users, "page_titles", "array<string>"))
+
+
 # ------------------------------------------------------------------ backfill
 
 def run_hours(spark: SparkSession, first_run: str | _dt.datetime, last_run: str | _dt.datetime) -> DataFrame:
@@ -208,7 +240,7 @@ def hourly_counts_by_run(events: DataFrame, first_run: str | _dt.datetime, last_
 def hourly_reports_by_run(events: DataFrame, first_run: str | _dt.datetime, last_run: str | _dt.datetime,
                           hours: int = 6) -> DataFrame:
     """Every run's hourly report rows, keyed by (as_of, window_start)."""
-    return _hourly_rows(hourly_counts_by_run(events, first_run, last_run, hours), "as_of")
+    return hourly_rows(hourly_counts_by_run(events, first_run, last_run, hours), "as_of")
 
 
 def hourly_report_backfill(events: DataFrame, first_run: str | _dt.datetime, last_run: str | _dt.datetime,
@@ -296,6 +328,7 @@ def top_users_backfill(events: DataFrame, first_run: str | _dt.datetime, last_ru
 
 __all__ = [
     "HOURLY_ENTRY", "TOP_K", "bot_counts_by_domain", "bot_counts_by_run", "bot_report", "bot_report_backfill",
+    "count_differences", "hourly_rows", "report_entries",
     "hourly_counts_by_run", "hourly_domain_counts", "hourly_report", "hourly_report_backfill",
     "hourly_reports_by_run", "hourly_rows_before", "run_hours", "top_users", "top_users_backfill", "top_users_by_run",
     "top_users_report", "user_page_rollup",

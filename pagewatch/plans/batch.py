@@ -134,7 +134,7 @@ def capture_feed_to_log_job(spark: SparkSession, data_dir: str, root: str | None
     line order per capture."""
     root = root or run_folder(spark, "feed-log")
     records = quality.payload_records(quality.sse_payloads(common.feed(spark, data_dir), keep=["capture_id"]))
-    sinks.append_log(records.repartition("capture_id"), root, order=["capture_id", "line_no"])
+    sinks.append_log(records.repartitionByRange("capture_id", "line_no"), root, order=["capture_id", "line_no"])
     return spark.read.schema(records.schema).parquet(root).select("line_no", "key", "value")
 
 
@@ -332,12 +332,12 @@ def hourly_report_run_from_event_table_job(spark: SparkSession, data_dir: str, a
 
 
 def _single_report_run(spark: SparkSession, data_dir: str, as_of: Instant, kind: str,
-                       store: str | None) -> DataFrame:
+                       store: str | None, **options: bool) -> DataFrame:
     store = store or run_folder(spark, "reports")
     window = _window(spark, data_dir, as_of)
     if kind == "top_users":  # reads its window twice
         window = common.stage(window, "window")
-    sinks.write_report(REPORT_BUILDERS[kind](window, as_of), f"{store}/{kind}")
+    sinks.write_report(REPORT_BUILDERS[kind](window, as_of, **options), f"{store}/{kind}")
     return _stored_report(spark, store, kind, as_of)
 
 
@@ -348,9 +348,9 @@ def bot_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFA
 
 
 def top_users_report_run_job(spark: SparkSession, data_dir: str, as_of: Instant = DEFAULT_AS_OF,
-                             store: str | None = None) -> DataFrame:
+                             store: str | None = None, include_anonymous: bool = False) -> DataFrame:
     """The top-users report of one run, stored under its window_start."""
-    return _single_report_run(spark, data_dir, as_of, "top_users", store)
+    return _single_report_run(spark, data_dir, as_of, "top_users", store, include_anonymous=include_anonymous)
 
 
 def report_rerun_idempotent_job(spark: SparkSession, data_dir: str,

@@ -23,7 +23,7 @@ def relay_feed(feed_stream: DataFrame, log_root: str, checkpoint: str, available
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = payload_records(sse_payloads(batch, keep=["capture_id"]))
-        ordered = records.repartition("capture_id").sortWithinPartitions("capture_id", "line_no")
+        ordered = records.repartitionByRange("capture_id", "line_no").sortWithinPartitions("capture_id", "line_no")
         write_batch_partition(ordered, log_root, batch_id)
 
     w = feed_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
