@@ -4,7 +4,8 @@ Each source is a queue of its documents in shuffled order, repeated for up to
 `max_epochs` passes. A copy of a document finishes at the words its source has
 served so far divided by the source's target. All copies are ranged by finish
 time and cut where their words reach the total budget, which all sources
-therefore reach together.
+therefore reach together. A source takes the document at its cut as well if that
+brings it nearer to its target.
 
 Only document sizes take part in the queues. The outcome is one row for each
 source (whole passes, and the place in the shuffled order where the last pass
@@ -83,14 +84,18 @@ def plan_mix(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs:
         .where("target > 0") \
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))) \
         .withColumn("finish", (F.col("epoch") * F.col("source_size") + F.col("total")) / F.col("target")) \
-        .select("source", "place", "size", "epoch", "finish")
+        .select("source", "place", "size", "epoch", "finish")  # finish 1: the target is met
     # All sources reach their targets at finish time 1. A document that finishes
     # after 2 would take its source to twice its target and is not considered.
     served = cut_lineage(served.where("finish <= 2").withColumn("time", F.col("finish") / 2))
     budget = targets.agg(F.sum("source_size")).first()[0] or 0
-    taken = running_total(served, [], "time", "size", max(1, 3 * ranges)).where(F.col("total") <= budget)
-    last = taken.groupBy("source").agg(F.max(F.struct("epoch", "place")).alias("last"))
-    # Nothing of a source is taken when its first document alone exceeds the cut.
+    queue = running_total(served, [], "time", "size", max(1, 3 * ranges))
+    at, taken = F.struct("finish", "epoch", "place"), F.col("total") <= budget
+    cut = queue.groupBy("source").agg(F.max(F.when(taken, at)).alias("before"), F.min(F.when(~taken, at)).alias("after"))
+    off = lambda c: F.abs(F.coalesce(F.col(f"{c}.finish"), F.lit(0.0)) - 1)
+    last = cut.select("source", F.when(F.col("after").isNotNull() & (off("after") < off("before")), F.col("after"))
+                      .otherwise(F.col("before")).alias("last"))
+    # Nothing of a source is taken when its first document alone leads too far beyond its target.
     return targets.join(last.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left") \
         .select("source", "source_size", "target", F.coalesce("last.epoch", F.lit(0)).alias("whole_passes"),
                 F.coalesce("last.place", F.lit(-1.0)).alias("last_place"))
