@@ -254,24 +254,27 @@ def _mixed(postings: DataFrame, parts: DataFrame) -> DataFrame:
 
 def _parts(variants: DataFrame, turn: int) -> DataFrame:
     """One row for each component of each group: what its variants have in common,
-    how many they are and one of them (`chosen`)."""
+    how many they are, one of them (`chosen`), and its sketch if it is alone."""
     return variants.groupBy("group", "label").agg(
         *(F.first(c).alias(c) for c in ("size", "most", "last", "degree")), F.count("*").alias("n"),
+        F.when(F.count("*") == 1, F.first("brief")).alias("brief"),
         F.min_by("variant", F.struct(F.xxhash64("variant", F.lit(turn)), "variant")).alias("chosen"))
 
 
 def _other() -> list[F.Column]:
     """The columns of a group as the second one of a pair."""
-    return [F.col(c).alias(f"{c}_b") for c in ("group", "label", "size", "most", "last")]
+    return [F.col(c).alias(f"{c}_b") for c in ("group", "label", "size", "most", "last", "brief")]
 
 
 def _groups_possible() -> F.Column:
-    """Whether two groups may have similar members. Where one prefix ends before
+    """Whether two groups may have similar members. Groups of one member each are
+    told apart by their sketches. Where one prefix ends before
     the other, its shingles are in both sets only if both post them, so its members
     have no more than `most` shingles in common with any other."""
     common = F.least(F.when(F.col("last") <= F.col("last_b"), F.col("most")).otherwise(F.col("most_b")),
                      "size", "size_b")
-    return F.col("inside") | ((PART + WHOLE) * common >= PART * (F.col("size") + F.col("size_b")))
+    sizes = F.col("inside") | ((PART + WHOLE) * common >= PART * (F.col("size") + F.col("size_b")))
+    return sizes & F.coalesce(_sketches_possible(), F.lit(True))
 
 
 def _sketches_possible() -> F.Column:
