@@ -79,8 +79,8 @@ Token = tuple[str, str, bool, bool]
 def tokens(html: str) -> list[Token]:
     """The page as (tag, text, hidden, in_article): either a tag's name (`/p`
     for an end tag) or a piece of text is set. An element that only its class, id or
-    role would hide stays if it holds most of the words that are left; reader comments
-    never do."""
+    role would hide stays if it holds most of the words that are left, and the article
+    where the page names one; reader comments never do."""
     found: list[tuple[str, str, bool]] = []
     stack: list[tuple[str, int, str]] = []  # open elements: name, first token, what hides them
     spans: list[tuple[int, int, str]] = []
@@ -131,7 +131,10 @@ def tokens(html: str) -> list[Token]:
 
     surely = [s for s in spans if s[2] != "mark"]
     shown = [0, *accumulate(0 if h else len(t.split()) for (_, t, _), h in zip(found, hidden_by(surely)))]
-    marked = [s for s in spans if s[2] == "mark" and 2 * (shown[s[1]] - shown[s[0]]) <= shown[-1]]
+    named = [0, *accumulate(tag in ARTICLE for tag, _, _ in found)]
+    holds_page = lambda start, end: 2 * (shown[end] - shown[start]) > shown[-1] and (
+        named[end] > named[start] or not named[-1])
+    marked = [s for s in spans if s[2] == "mark" and not holds_page(*s[:2])]
     return [(tag, text, h, i) for (tag, text, i), h in zip(found, hidden_by(surely + marked))]
 
 

@@ -22,6 +22,11 @@ def test_what_stands_outside_a_named_article_is_left_out():
     assert extract(page, WEIGHTS) == WANTED
 
 
+def test_an_advert_longer_than_the_article_is_left_out():
+    page = "<body><div class=ad>Buy this boat today, it is cheap and fast</div><article><p>Short news.</p></article></body>"
+    assert extract(page, WEIGHTS) == "Short news."
+
+
 def test_long_reader_comments_are_left_out():
     comments = "<p>I like rivers more than lakes and seas.</p>" * 50
     assert extract(f"<body><div>{TEXT}</div><div class=comments>{comments}</div></body>", WEIGHTS) == WANTED
