@@ -1,5 +1,6 @@
 """What the log says over time: page versions, creators' sessions and returns,
-bursts of page creation, and topics that spread over domains."""
+bursts of page creation, topics that spread over domains, and totals by any
+choice of dimensions."""
 
 from __future__ import annotations
 
@@ -113,5 +114,18 @@ def topics_across_domains(events: DataFrame) -> DataFrame:
                          F.element_at("found", -1)["dt"].alias("last_dt"))
 
 
+def page_totals_cube(events: DataFrame) -> DataFrame:
+    """Distinct pages and creators for each choice of day, domain, namespace and kind
+    of creator; a dimension that is not chosen is null and stands for all its values.
+    `events` carry page_id_long and namespace."""
+    creator = F.when(F.col("user_id").isNull(), "anonymous").when(F.col("user_is_bot"), "bot").otherwise("registered")
+    # each page and creator once for all four dimensions, before rows are made for the 16 choices
+    rows = events.where(F.col("dt").isNotNull() & F.col("domain").isNotNull() & F.col("page_id_long").isNotNull()).select(
+        utc_date("dt").alias("day"), "domain", F.coalesce(F.col("namespace").cast("string"), F.lit("none")).alias("namespace"),
+        creator.alias("creator"), F.struct("page_id_long", "domain").alias("page"), "user_id").distinct()
+    return rows.cube("day", "domain", "namespace", "creator") \
+        .agg(F.count_distinct("page").alias("pages"), F.count_distinct("user_id").alias("creators"))
+
+
 __all__ = ["creator_retention", "creator_sessions", "domain_hour_spikes", "page_history",
-           "topics_across_domains"]
+           "page_totals_cube", "topics_across_domains"]

@@ -326,10 +326,18 @@ def top_users_backfill(events: DataFrame, first_run: str | _dt.datetime, last_ru
         "window_start", "window_end", "time_start", "time_end", F.coalesce("users", empty).alias("users"))
 
 
+def without_users(stored: DataFrame, entries: DataFrame) -> DataFrame:
+    """The stored top-users reports that hold any of `entries` (window_start, user_id),
+    without them. The other entries keep their order, and nobody moves up."""
+    gone = entries.groupBy("window_start").agg(F.collect_set("user_id").alias("gone"))  # at most a report's length
+    return stored.join(gone, "window_start") \
+        .withColumn("users", F.filter("users", lambda u: ~F.array_contains("gone", u["user_id"]))).drop("gone")
+
+
 __all__ = [
     "HOURLY_ENTRY", "TOP_K", "bot_counts_by_domain", "bot_counts_by_run", "bot_report", "bot_report_backfill",
     "count_differences", "hourly_rows", "report_entries",
     "hourly_counts_by_run", "hourly_domain_counts", "hourly_report", "hourly_report_backfill",
     "hourly_reports_by_run", "hourly_rows_before", "run_hours", "top_users", "top_users_backfill", "top_users_by_run",
-    "top_users_report", "user_page_rollup",
+    "top_users_report", "user_page_rollup", "without_users",
 ]

@@ -11,8 +11,11 @@ from pagewatch.plans.reference_sql import (
     HOURLY_DOMAIN_COUNTS_ALL_SQL,
     HOURLY_REPORT_BACKFILL_SQL,
     LOWER,
+    TOP_USERS_BACKFILL_SQL,
     UPPER,
+    _INT32,
     _window,
+    parse_api_args_sql,
 )
 
 PAGE_HISTORY_SQL = f"""WITH {_TABLES},
@@ -97,6 +100,42 @@ USER_REPORT_WITH_ANONYMOUS_SQL = f"""WITH {_window()}, named AS ({_ROLLUP}), r A
 SELECT CAST(row_number() OVER (ORDER BY number_of_pages DESC, user_id) AS INTEGER) AS rank,
        user_id, user_name, number_of_pages, page_titles FROM r"""
 
+PAGE_TOTALS_CUBE_SQL = f"""WITH {_DECODED},
+rows AS (
+  SELECT CAST(dt AS DATE) AS day, domain AS name, coalesce(CAST({_INT32.format(c='page_namespace')} AS VARCHAR), 'none') AS ns,
+         CASE WHEN user_id IS NULL THEN 'anonymous' WHEN user_is_bot THEN 'bot' ELSE 'registered' END AS kind,
+         {_ID.format(c='page_id')} AS page, user_id
+  FROM decoded WHERE dt IS NOT NULL AND domain IS NOT NULL AND {_ID.format(c='page_id')} IS NOT NULL
+)
+SELECT day, name AS domain, ns AS namespace, kind AS creator, count(DISTINCT page || ' ' || name) AS pages,
+       count(DISTINCT user_id) AS creators
+FROM rows GROUP BY CUBE (day, name, ns, kind) HAVING count(*) > 0"""
+
+# The tables over the records logged outside the outage, against those over all records.
+OUTAGE_BACKFILL_SQL = f"""WITH kept AS (
+  SELECT * FROM create_log
+  WHERE ("timestamp" >= '2026-03-04 00:00:00+00' AND "timestamp" < '2026-03-04 06:00:00+00') IS NOT TRUE
+),
+stored_users AS (WITH create_log AS (FROM kept), {_TABLES} FROM users),
+stored_pages AS (WITH create_log AS (FROM kept), {_TABLES} FROM pages),
+{_TABLES}
+SELECT 'users' AS store, u.id, NULL AS domain, u."timestamp", CASE WHEN s.id IS NULL THEN 'added' ELSE 'corrected' END AS change
+FROM users u LEFT JOIN stored_users s ON s.id = u.id AND s."timestamp" IS NOT DISTINCT FROM u."timestamp"
+WHERE s.id IS NULL OR (s.name, s.page_id) IS DISTINCT FROM (u.name, u.page_id)
+UNION ALL
+SELECT 'pages', p.id, p.domain, NULL, CASE WHEN s.id IS NULL THEN 'added' ELSE 'corrected' END
+FROM pages p LEFT JOIN stored_pages s ON s.id = p.id AND s.domain = p.domain
+WHERE s.id IS NULL OR (s.url, s.title, s.namespace) IS DISTINCT FROM (p.url, p.title, p.namespace)"""
+
+ERASE_CREATORS_SQL = f"""WITH asked AS (SELECT DISTINCT user_id FROM ({parse_api_args_sql()}) WHERE user_id IS NOT NULL),
+reports AS ({TOP_USERS_BACKFILL_SQL}),
+entries AS (SELECT e.user_id AS user_id FROM (SELECT unnest(users) AS e FROM reports)),
+{_TABLES}
+SELECT user_id, (SELECT count(*) FROM decoded d WHERE d.user_id = asked.user_id) AS log_records,
+       (SELECT count(*) FROM users u WHERE u.id = asked.user_id) AS users_rows,
+       (SELECT count(*) FROM entries e WHERE e.user_id = asked.user_id) AS report_entries
+FROM asked"""
+
 
 def _entries(kind: str, counts: str) -> str:
     return f"""SELECT '{kind}' AS report, window_start, window_start + INTERVAL {1 if kind == 'hourly' else 6} HOUR AS window_end,
@@ -131,4 +170,7 @@ def analysis_sql() -> dict[str, str]:
         "archive_log": ARCHIVE_LOG_SQL,
         "hourly_report_repair": HOURLY_REPORT_REPAIR_SQL,
         "user_report_with_anonymous": USER_REPORT_WITH_ANONYMOUS_SQL,
+        "page_totals_cube": PAGE_TOTALS_CUBE_SQL,
+        "outage_backfill": OUTAGE_BACKFILL_SQL,
+        "erase_creators": ERASE_CREATORS_SQL,
     }

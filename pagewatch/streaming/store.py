@@ -21,6 +21,7 @@ Layout under the table root: `changes/writer=<w>/batch=<n>/`, `snapshots/v=<n>/`
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,6 +161,20 @@ class ChangeLogStore:
         return resolve_versioned(self.versioned_rows(), self.kind, keep_versions=False) \
             .select(*self.kind.key, *self.kind.values)
 
+    def lacking(self, changes: DataFrame) -> DataFrame:
+        """The rows that the table lacks or holds with another value once `changes` are
+        taken in: the versioned rows to append, and `change`, which is `added` or
+        `corrected`. Only rows with a key among the changes are looked at."""
+        new = resolve_versioned(to_versioned(changes, self.kind), self.kind)
+        held = resolve_versioned(self.versioned_rows().join(new.select(*self.kind.key), [*self.kind.key], "left_semi"), self.kind)
+        held = held.select(*self.kind.key, F.struct(*[c for c in held.columns if c not in self.kind.key]).alias("held"))
+        # a value logged later than the lost one stays
+        differs = [~F.col(c).eqNullSafe(F.col(f"held.{c}")) & F.col(c).isNotNull()
+                   & (F.col(f"held.{c}_ver").isNull() | (F.col(f"{c}_ver") > F.col(f"held.{c}_ver"))) for c in self.kind.values]
+        return new.join(held, [*self.kind.key], "left") \
+            .withColumn("change", F.when(F.col("held").isNull(), "added").when(reduce(Column.__or__, differs), "corrected")) \
+            .where("change is not null").drop("held")
+
     def compact(self) -> DataFrame:
         """Fold the snapshot and all change batches into a new snapshot, then
         commit it. Returns the compacted rows (values with their versions)."""
