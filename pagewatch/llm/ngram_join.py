@@ -14,7 +14,8 @@ prefixes.
    copies thus falls into one component after as many comparisons as it has
    members.
 3. What is left are postings with more than one component: there, groups are
-   paired wherever they hold different components.
+   paired where they hold different components and each one's size lies within the
+   other's reach. Many texts around one common passage thus hardly meet.
 4. The pairs of groups that pass are expanded to their variants, once, however
    many postings they share.
 
@@ -53,6 +54,8 @@ FREQUENT_FROM, FREQUENT_MOST = 8, 1_000_000
 STAR_ROUNDS = 2
 # 64-bit words of the sketch that goes with each member of a posting.
 BRIEF_WORDS = 8
+# Ranges of sizes for each factor of e.
+SIZE_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -298,15 +301,43 @@ def _star_pairs(mixed: DataFrame, variants: DataFrame, turn: int) -> DataFrame:
         .where(_sketches_possible()).select(F.col("variant").alias("a"), "b")
 
 
+def _size_step(size: F.Column) -> F.Column:
+    """Number of the range of sizes that holds `size`; each is a twentieth wider than the last."""
+    return F.floor(F.log(size) * SIZE_STEPS)
+
+
+def _reach() -> F.Column:
+    """The ranges of sizes in which a group can have similar partners whose prefix
+    ends no earlier than its own: it has at most `most` shingles in common with them."""
+    least = F.ceil(PART * F.col("size") / WHOLE)
+    largest = F.floor((PART + WHOLE) * F.col("most") / PART - F.col("size"))
+    return F.when(F.col("inside"), F.array(_size_step(F.col("size")))) \
+        .when(least <= largest, F.sequence(_size_step(least), _size_step(largest))) \
+        .otherwise(F.array().cast("array<bigint>"))
+
+
+def _meetings(reaches_first: bool) -> F.Column:
+    """Rows (first, step) on which the groups of a posting meet: `first` says which
+    side's prefix ends first. That side goes to all sizes in its reach, the other
+    to its own. Texts that only share a frequent passage reach few sizes or none."""
+    def at(steps, first):
+        return F.transform(steps, lambda step: F.struct(F.lit(first).alias("first"), step.alias("step")))
+
+    own = F.array(_size_step(F.col("size")))
+    return F.inline(F.concat(at(_reach(), reaches_first), at(own, not reaches_first)))
+
+
 def _cross_pairs(mixed: DataFrame, variants: DataFrame) -> DataFrame:
-    """All pairs of groups from different components of a posting, expanded to pairs
-    of variants. The largest component is met by the others only, never by itself."""
+    """All pairs of groups from different components of a posting that sizes allow,
+    expanded to pairs of variants. The largest component is met by the others only,
+    never by itself."""
     largest = mixed.groupBy("posting", "label").agg(F.sum("n").alias("n")) \
         .groupBy("posting").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
     mixed = mixed.join(largest, "posting")
-    others = mixed.where("label <> largest").select("posting", *_other())
-    pairs = mixed.join(others, "posting").where(
-        (F.col("label") != F.col("label_b")) & _groups_possible()
+    others = mixed.where("label <> largest").select("posting", _meetings(False), *_other())
+    pairs = mixed.select("*", _meetings(True)).join(others, ["posting", "first", "step"]).where(
+        (F.col("first") == (F.col("last") <= F.col("last_b")))
+        & (F.col("label") != F.col("label_b")) & _groups_possible()
         & ((F.col("label") == F.col("largest")) | (F.col("label") < F.col("label_b")))) \
         .select("group", "label", "group_b", "label_b").distinct()
     own = variants.select("group", "label", "variant", "size", "brief")

@@ -57,9 +57,11 @@ def made_rows(seed):
     return list(enumerate(texts, 10)) + [(10, "repeated id " * 9), (None, texts[0]), (None, "no id at all here")]
 
 
-@pytest.mark.parametrize("seed,frequent_from", [(1, 8), (2, 2), (3, 3)])
-def test_components_equal_all_pairs(spark, monkeypatch, seed, frequent_from):
+# Without star rounds, every link has to come from the pairs of groups.
+@pytest.mark.parametrize("seed,frequent_from,star_rounds", [(1, 8, 2), (2, 2, 2), (3, 3, 2), (4, 3, 0), (5, 8, 0)])
+def test_components_equal_all_pairs(spark, monkeypatch, seed, frequent_from, star_rounds):
     monkeypatch.setattr(ngram_join, "FREQUENT_FROM", frequent_from)
+    monkeypatch.setattr(ngram_join, "STAR_ROUNDS", star_rounds)
     rows = made_rows(seed)
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumnRenamed("text", "TEXT")
     got = [(r.doc_id, r.n_shingles, r.component_id) for r in link_components(df).collect()]
