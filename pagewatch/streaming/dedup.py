@@ -27,7 +27,7 @@ from pagewatch.streaming.feed import write_batch_partition
 DEDUP_COLUMNS = ["log_partition", "log_offset", "event_id", "dt", "domain", "page_id", "user_id"]
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:
@@ -59,7 +59,7 @@ class EventDeduplicator:
     def _watermark(self, batch_id: int) -> int | None:
         """Watermark of a batch in epoch microseconds: the largest event time
         of earlier batches minus the delay. One scalar reaches the driver."""
-        progress = _read_or_none(self.spark, self.progress_path,
+        progress = read_or_none(self.spark, self.progress_path,
                                  T.StructType([T.StructField("max_dt", T.TimestampType()),
                                                T.StructField("batch", T.LongType())]))
         if progress is None:
@@ -82,7 +82,7 @@ class EventDeduplicator:
         wm_ts = None if wm is None else F.timestamp_micros(F.lit(wm))
         if wm_ts is not None:
             firsts = firsts.where(F.col("dt") >= wm_ts)
-        state = _read_or_none(self.spark, self.state_path,
+        state = read_or_none(self.spark, self.state_path,
                               T.StructType([T.StructField("event_id", T.StringType()),
                                             T.StructField("dt", T.TimestampType()),
                                             T.StructField("dt_day", T.DateType()),
