@@ -149,6 +149,19 @@ SELECT event_id,
        count(*) AS copies
 FROM decoded WHERE is_event AND event_id IS NOT NULL GROUP BY event_id"""
 
+CREATOR_ALERTS_SQL = f"""WITH {_DECODED}, firsts AS (
+  SELECT DISTINCT ON (event_id) user_id, log_ts, coalesce(user_is_bot, false) AS bot
+  FROM decoded WHERE user_id IS NOT NULL AND event_id IS NOT NULL
+  ORDER BY event_id, log_ts, log_partition, log_offset
+), loads AS (
+  SELECT t.user_id, t.log_ts, count(*) AS events, bool_or(f.bot) AS flagged_bot
+  FROM (SELECT DISTINCT user_id, log_ts FROM firsts) t JOIN firsts f
+    ON f.user_id = t.user_id AND f.log_ts <= t.log_ts AND f.log_ts > t.log_ts - INTERVAL 1 HOUR
+  GROUP BY t.user_id, t.log_ts
+), steps AS (SELECT *, lag(events) OVER (PARTITION BY user_id ORDER BY log_ts) AS events_before FROM loads)
+SELECT user_id, log_ts AS alert_ts, events, flagged_bot FROM steps
+WHERE events >= 5 AND coalesce(events_before, 0) < 5"""
+
 APPROX_TOP_CREATORS_SQL = f"""WITH {_DECODED}, reg AS (SELECT * FROM decoded WHERE user_id IS NOT NULL)
 SELECT user_id,
        arg_max(user_text, (log_ts, log_partition, log_offset)) FILTER (WHERE user_text IS NOT NULL) AS user_name,
